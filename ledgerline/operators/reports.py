@@ -325,12 +325,11 @@ def customer_revenue_ranking(clean: DataFrame) -> DataFrame:
     on the ranking order, each range is ranked and summed locally, and each
     range's offset (customers and revenue in all earlier ranges) comes from a
     table with one row per range, small by construction. The ranked table is
-    checkpointed to the shared checkpoint folder so the partition numbers the
+    checkpointed to the shared checkpoint folder (when one is configured) so the partition numbers the
     offsets refer to are fixed even if an executor is lost.
     """
-    from ledgerline.session import ensure_checkpoint_dir
+    from ledgerline.session import checkpointed
 
-    ensure_checkpoint_dir(clean.sparkSession)
     order = [F.col("_revenue").desc(), F.col("customer_id").asc()]
     per_customer = revenue_by(clean, "customer_id").select("customer_id", "_revenue")
     ranged = per_customer.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
@@ -338,13 +337,15 @@ def customer_revenue_ranking(clean: DataFrame) -> DataFrame:
     running = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = ranged.select(
-        "customer_id",
-        "_revenue",
-        "_part",
-        F.row_number().over(local_w).alias("_local_rank"),
-        F.sum("_revenue").over(running).alias("_local_cum"),
-    ).checkpoint()
+    local = checkpointed(
+        ranged.select(
+            "customer_id",
+            "_revenue",
+            "_part",
+            F.row_number().over(local_w).alias("_local_rank"),
+            F.sum("_revenue").over(running).alias("_local_cum"),
+        )
+    )
     per_part = local.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_revenue").alias("_part_revenue")
     )

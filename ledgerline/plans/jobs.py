@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, cleaning, ingest, reports
-from ledgerline.sources.tables import read_order_feed
+from ledgerline.operators import audit, cleaning, display, estimates, ingest, lookups, reports
+from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,3 +173,93 @@ def region_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_orders(spark, folder)
     return reports.revenue_reconciliation(raw, cleaning.clean_sales(raw))
+
+
+# --- Lookups and remedies ------------------------------------------------------
+
+
+def list_price_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.list_price_lookup(raw_orders(spark, folder), read_price_list(spark, folder))
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.revenue_by_category(clean_orders(spark, folder), read_price_list(spark, folder))
+
+
+def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
+    raw = raw_orders(spark, folder)
+    return lookups.unknown_products(raw, cleaning.clean_sales(raw), read_price_list(spark, folder))
+
+
+def price_deviation_check(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.price_deviation_check(raw_orders(spark, folder), read_price_list(spark, folder))
+
+
+def orphan_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.orphan_customer_ids(raw_orders(spark, folder), read_customer_accounts(spark, folder))
+
+
+def region_backfill_from_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_backfill_from_accounts(
+        raw_orders(spark, folder), read_customer_accounts(spark, folder)
+    )
+
+
+def customer_backfill_from_order(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.customer_backfill_from_order(raw_orders(spark, folder))
+
+
+def impute_missing_price(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.impute_missing_price(raw_orders(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.late_arrivals(read_order_feed(spark, folder))
+
+
+# --- Estimates -----------------------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers(raw_orders(spark, folder))
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_monthly_distinct_customers(clean_orders(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(clean_orders(spark, folder))
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_customers(raw_orders(spark, folder))
+
+
+def sampled_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_quality_scorecard(raw_orders(spark, folder))
+
+
+def approx_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_duplicate_rows(raw_orders(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.monthly_revenue_forecast(clean_orders(spark, folder))
+
+
+# --- Display -------------------------------------------------------------------
+
+
+def top_region(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_group(clean_orders(spark, folder), "region")
+
+
+def kpi_display(spark: SparkSession, folder: str) -> DataFrame:
+    raw = raw_orders(spark, folder)
+    return display.kpi_display(raw, cleaning.clean_sales(raw))
+
+
+def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines and their reasons, without writing them anywhere."""
+    return audit.quarantine(raw_orders(spark, folder)).select("row_seq", "order_id", "source_file", "reason")

@@ -40,8 +40,12 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; fails when none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session; fails when none is set.
+
+    Taken from the SparkContext's checkpoint directory, else from the
+    `spark.checkpoint.dir` setting.
+    """
+    value = spark.sparkContext.getCheckpointDir()
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
@@ -60,6 +64,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None))
+
+
+def checkpointed(df):
+    """Cut the lineage of `df` by checkpointing it to the shared checkpoint folder.
+
+    Used where a plan reads the same non-deterministic intermediate twice (for
+    example partition numbers), so that both reads see the same rows even if an
+    executor is lost and its work is redone. Without a configured folder the
+    plan is returned as it is and relies on Spark reusing the one exchange.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return os.path.join(checkpoint_dir(spark), *parts)
