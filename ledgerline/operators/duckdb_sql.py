@@ -402,3 +402,33 @@ SELECT row_seq, order_id, source_file, 'invalid' FROM raw
 WHERE NOT is_missing AND NOT (quantity > 0 AND unit_price > 0)
 UNION ALL
 SELECT row_seq, order_id, source_file, 'duplicate' FROM ranked WHERE rn > 1"""
+
+INGEST_ORDERS = f"""WITH {RAW_CTE}
+SELECT row_seq, order_id, order_date, customer_id, product, region, quantity, unit_price, discount,
+       status, ingested_at, source_file, revenue, month
+FROM raw"""
+
+_EXPORT_COLUMNS = (
+    "order_id, order_date, customer_id, product, region, quantity, unit_price, discount, status, revenue, month"
+)
+
+EXPORT_RAW = f"WITH {RAW_CTE} SELECT {_EXPORT_COLUMNS} FROM raw"
+
+EXPORT_CLEAN = f"WITH {CLEAN_CTE} SELECT {_EXPORT_COLUMNS} FROM clean"
+
+QUARANTINE_ROWS = QUARANTINE_PREVIEW
+
+RUN_SUMMARY = f"""WITH {CLEAN_CTE}
+SELECT (SELECT count(*) FROM raw) AS raw_rows, (SELECT count(*) FROM clean) AS clean_rows,
+       (SELECT quality_score FROM ({QUALITY_SCORECARD})) AS quality_score"""
+
+EXPORT_QUALITY_REPORT = """SELECT * FROM (VALUES ('quality_scorecard', 1::BIGINT), ('missing_profile', 3::BIGINT),
+    ('rule_violations', 3::BIGINT), ('duplicate_report', 2::BIGINT), ('clean_summary', 1::BIGINT))
+    AS t(table_name, row_count)"""
+
+EXPORT_SALES_REPORT = f"""WITH {CLEAN_CTE}
+SELECT 'sales_kpis' AS table_name, 1::BIGINT AS row_count
+UNION ALL SELECT 'monthly_revenue', count(DISTINCT month) FROM clean
+UNION ALL SELECT 'top_customers', least(count(DISTINCT customer_id), 10) FROM clean
+UNION ALL SELECT 'region_performance', count(DISTINCT region) FROM clean
+UNION ALL SELECT 'product_performance', count(DISTINCT product) FROM clean"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, cleaning, display, estimates, ingest, lookups, reports
+from ledgerline.operators import audit, cleaning, display, estimates, ingest, lookups, reports, synthetic
 from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 
@@ -263,3 +263,38 @@ def kpi_display(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines and their reasons, without writing them anywhere."""
     return audit.quarantine(raw_orders(spark, folder)).select("row_seq", "order_id", "source_file", "reason")
+
+
+# --- Synthetic test input --------------------------------------------------------
+
+
+def _feed_size(spark: SparkSession, folder: str) -> int:
+    """Number of stored feed lines; generated tables are sized like the real feed."""
+    return read_order_feed(spark, folder).count()
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic orders priced from the catalogue, as many as the landed feed holds."""
+    return synthetic.generate_orders(spark, read_price_list(spark, folder), n=_feed_size(spark, folder))
+
+
+def generate_dirty_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic orders with controlled defects, as many as the landed feed holds."""
+    return synthetic.generate_dirty_orders(spark, read_price_list(spark, folder), n=_feed_size(spark, folder))
+
+
+def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines with customer, price or region nulled in a seeded share of rows."""
+    return synthetic.inject_nulls(clean_orders(spark, folder)).select(
+        "row_seq", "customer_id", "unit_price", "region"
+    )
+
+
+def inject_invalid(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines with a seeded share of quantities and prices made invalid."""
+    return synthetic.inject_invalid(clean_orders(spark, folder)).select("row_seq", "quantity", "unit_price")
+
+
+def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines plus exact copies of a seeded share of them."""
+    return synthetic.inject_duplicates(clean_orders(spark, folder))
