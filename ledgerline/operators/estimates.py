@@ -1,7 +1,8 @@
 """Cheap estimates for very large feeds: sketches, seeded samples and a trend line.
 
-Distinct counts use HyperLogLog++ sketches merged on the map side, so they
-never shuffle the values themselves. Quantiles use the Greenwald-Khanna
+Distinct counts use HyperLogLog sketches (Apache DataSketches, built into
+Spark) merged on the map side, so they never shuffle the values themselves;
+a sketch is a fixed-size binary state whatever the cardinality. Quantiles use the Greenwald-Khanna
 summary. Samples are chosen by a hash of (seed, row_seq), so the same seed
 keeps the same lines on any cluster and partitioning.
 """
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import is_invalid, is_missing, money_sum, to_double
 from ledgerline.schema import DUP_KEY
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.005
-KEY_DISTINCT_RSD = 0.002
+# log2 of the sketch's bucket count: relative error is about 1.04 / 2**(lg_k / 2),
+# 0.41% at 16 and 0.2% at 18.
+CUSTOMER_SKETCH_LG_K = 16
+KEY_SKETCH_LG_K = 18
+
+
+def sketch_distinct(c: Column, lg_k: int) -> Column:
+    """Estimated number of distinct non-null values of a string or integer column."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
 def seeded_uniform(seed: int, *cols: str | Column) -> Column:
@@ -25,16 +32,14 @@ def seeded_uniform(seed: int, *cols: str | Column) -> Column:
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
 
 
-def approx_distinct_customers(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers(raw: DataFrame, lg_k: int = CUSTOMER_SKETCH_LG_K) -> DataFrame:
     """Estimated number of distinct non-null customer ids, compared as stored."""
-    return raw.agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers"))
+    return raw.agg(sketch_distinct(F.col("customer_id"), lg_k).alias("estimated_customers"))
 
 
-def approx_monthly_distinct_customers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_distinct_customers(clean: DataFrame, lg_k: int = CUSTOMER_SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers with clean lines, per month."""
-    return clean.groupBy("month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers")
-    )
+    return clean.groupBy("month").agg(sketch_distinct(F.col("customer_id"), lg_k).alias("estimated_customers"))
 
 
 def approx_order_value_quantiles(
@@ -48,11 +53,16 @@ def approx_order_value_quantiles(
     )
 
 
-def approx_duplicate_rows(raw: DataFrame, keys=DUP_KEY, rsd: float = KEY_DISTINCT_RSD) -> DataFrame:
-    """Exact row count, estimated distinct duplicate keys, and the surplus rows they imply."""
+def approx_duplicate_rows(raw: DataFrame, keys=DUP_KEY, lg_k: int = KEY_SKETCH_LG_K) -> DataFrame:
+    """Exact row count, estimated distinct duplicate keys, and the surplus rows they imply.
+
+    The key is sketched as its JSON text, in which a null field is left out by
+    name, so nulls equal nulls and two keys differing only in where a null sits
+    stay distinct.
+    """
     agg = raw.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.approx_count_distinct(F.struct(*keys), rsd).alias("_keys"),
+        sketch_distinct(F.to_json(F.struct(*keys)), lg_k).alias("_keys"),
     )
     return agg.select(
         "total_records",

@@ -178,8 +178,20 @@ def revenue_rollup_region_product(clean: DataFrame) -> DataFrame:
         money_sum("revenue").alias("_revenue"),
         F.sum("quantity").alias("_units"),
         F.count(F.lit(1)).alias("_lines"),
+        F.grouping_id().alias("_level"),
     )
-    return rolled.select(
+    # Levels: 0 detail, 1 region subtotal, 3 grand total. The grand total is
+    # re-derived from the subtotals by a global aggregate, which yields its row
+    # even when there are no clean rows at all.
+    below_total = rolled.filter(F.col("_level") < 3).drop("_level")
+    grand = rolled.filter(F.col("_level") == 1).agg(
+        F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("string").alias("product"),
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_units").alias("_units"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("_lines"),
+    )
+    return below_total.unionByName(grand).select(
         "region",
         "product",
         to_double(F.coalesce(F.col("_revenue"), F.lit(0))).alias("revenue"),
