@@ -1,0 +1,88 @@
+"""A keyed "keep the k smallest" upsert into a bucketed Parquet table.
+
+Used by the streaming jobs from `foreachBatch`: each micro-batch's rows are
+merged into a persisted table that keeps, per key, the k rows with the
+smallest ordering value seen so far. Because that merge gives the same table
+whatever order rows arrive in, a replayed micro-batch changes nothing; a
+commit marker per batch id also lets a replay skip the work entirely.
+
+The table is hash-partitioned by key into buckets and a batch rewrites only
+the buckets its keys fall in (dynamic partition overwrite), so a batch costs
+in proportion to the buckets it touches. The merged buckets are first written
+to a staging folder; if a run stops while buckets are being replaced, the
+replay re-applies that finished copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 16
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def is_committed(spark: SparkSession, state: str, name: str) -> bool:
+    return path_exists(spark, f"{state}/commits/{name}")
+
+
+def keep_smallest(df: DataFrame, keys, order_col: str, k: int) -> DataFrame:
+    """Per key, the k rows with the smallest `order_col` (ties among identical copies broken arbitrarily)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc())
+    return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= k).drop("_pos")
+
+
+def upsert_smallest(
+    spark: SparkSession,
+    state: str,
+    batch: DataFrame,
+    keys,
+    order_col: str,
+    k: int,
+    commit_name: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> bool:
+    """Merge `batch` into `state`/table keeping the k smallest rows per key; False if already committed."""
+    if is_committed(spark, state, commit_name):
+        return False
+    table_path = f"{state}/table"
+    staging = f"{state}/staging/{commit_name}"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        columns = batch.columns
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(buckets)).cast("int")
+        incoming = batch.withColumn("_bucket", bucket)
+        if path_exists(spark, table_path):
+            current = spark.read.schema(incoming.schema).parquet(table_path)
+            touched = current.join(F.broadcast(incoming.select("_bucket").distinct()), "_bucket", "left_semi")
+            candidates = touched.select(*columns, "_bucket").unionByName(incoming)
+        else:
+            candidates = incoming
+        keep_smallest(candidates, keys, order_col, k).write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(table_path)
+    )
+    touch(spark, f"{state}/commits/{commit_name}")
+    return True
+
+
+def read_upserted(spark: SparkSession, state: str, columns) -> DataFrame:
+    return spark.read.parquet(f"{state}/table").select(*columns)
