@@ -15,15 +15,13 @@ those days. Spark's cost per pass is then paid once per run, not once per day.
 Layout under the state folder:
 
 - `table/_bucket=<b>/`: the clean table, hash-partitioned by duplicate key
-  into a fixed number of buckets. A batch rewrites only the buckets its keys
-  fall in (dynamic partition overwrite), so the cost of a batch grows with the
-  batch and the buckets it touches, not with days already merged.
-- `staging/<first day>_<last day>/`: the merged buckets of one run, written completely before
-  they replace the table's buckets. If a run stops while buckets are being
-  replaced, the next run re-applies the finished staging copy instead of
-  recomputing from a half-replaced table, so no bucket is lost.
-- `commits/<day>`: an empty marker written after a batch's buckets are in
-  place. A restart skips every committed day and resumes with the next one.
+  into a fixed number of buckets; a merge rewrites only the buckets its keys
+  fall in (see sources.upsert).
+- `staging/<first day>_to_<last day>/`: the merged buckets of one run,
+  written completely before they replace the table's buckets, so a stop
+  while buckets are being replaced is repaired by re-applying that copy.
+- `commits/<day>`: an empty marker per merged day. A restart skips every
+  committed day and resumes with the next one.
 """
 
 from __future__ import annotations
@@ -39,8 +37,7 @@ from ledgerline.operators import cleaning, ingest
 from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY
 from ledgerline.sources.sinks import output_path, read_table
 from ledgerline.sources.tables import read_order_feed
-
-DEFAULT_BUCKETS = 16
+from ledgerline.sources.upsert import DEFAULT_BUCKETS, commits, path_exists, upsert_smallest
 
 
 def feed_state_name(folder: str) -> str:
@@ -48,73 +45,19 @@ def feed_state_name(folder: str) -> str:
     return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def committed_days(spark: SparkSession, state: str) -> set[str]:
-    """Landing days whose batch has been merged and committed."""
-    fs, p = _fs(spark, f"{state}/commits")
-    if not fs.exists(p):
-        return set()
-    return {s.getPath().getName() for s in fs.listStatus(p)}
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in DUP_KEY]), F.lit(buckets)).cast("int")
-
-
-def merge_batch(
-    spark: SparkSession, state: str, batch: DataFrame, days: list[str], buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Upsert the complete, valid lines of the given landing days into the table and commit those days."""
-    table_path = f"{state}/table"
-    staging = f"{state}/staging/{days[0]}_{days[-1]}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
-        incoming = batch.select(*CLEAN_COLUMNS).withColumn("_bucket", _bucket(buckets))
-        if _exists(spark, table_path):
-            current = read_table(spark, table_path)
-            touched = current.join(F.broadcast(incoming.select("_bucket").distinct()), "_bucket", "left_semi")
-            candidates = touched.select(*CLEAN_COLUMNS, "_bucket").unionByName(incoming)
-        else:
-            candidates = incoming
-        cleaning.dedupe_first(candidates).write.mode("overwrite").parquet(staging)
-    (
-        read_table(spark, staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table_path)
-    )
-    for day in days:
-        _touch(spark, f"{state}/commits/{day}")
-
-
 def incremental_clean_merge(
     spark: SparkSession, folder: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Merge the landed feed into the clean table one ingestion day at a time, in day order.
+    """Merge every landing day not yet committed into the persisted clean table.
 
-    Each batch is filtered exactly as cleaning filters (complete, positive
-    quantity and price) before it is merged. Days already committed are
-    skipped, so a stopped run resumes where it left off. Returns the table
-    after the last batch.
+    Lines are filtered exactly as cleaning filters (complete, positive
+    quantity and price) before they are merged. Committed days are skipped,
+    so a stopped run resumes where it left off and a rerun changes nothing.
+    Returns the table as of the last committed day.
     """
     state = target or output_path(spark, "incremental_clean", feed_state_name(folder))
     raw = ingest.typed_raw(read_order_feed(spark, folder)).withColumn("_day", F.to_date("ingested_at"))
-    done = committed_days(spark, state)
+    done = commits(spark, state)
     days = [
         r._day.isoformat()
         for r in raw.select("_day").distinct().orderBy("_day").collect()
@@ -124,5 +67,17 @@ def incremental_clean_merge(
         pending = cleaning.keep_valid(cleaning.drop_incomplete(raw)).filter(
             F.col("_day").isin([dt.date.fromisoformat(d) for d in days])
         )
-        merge_batch(spark, state, pending, days, buckets)
+        upsert_smallest(
+            spark,
+            state,
+            pending.select(*CLEAN_COLUMNS),
+            DUP_KEY,
+            "row_seq",
+            1,
+            f"{days[0]}_to_{days[-1]}",
+            buckets,
+            also_commit=tuple(days),
+        )
+    if not path_exists(spark, f"{state}/table"):
+        return cleaning.clean_sales(raw.drop("_day"))
     return read_table(spark, f"{state}/table").select(*CLEAN_COLUMNS)

@@ -1,8 +1,8 @@
 """A keyed "keep the k smallest" upsert into a bucketed Parquet table.
 
-Used by the streaming jobs from `foreachBatch`: each micro-batch's rows are
-merged into a persisted table that keeps, per key, the k rows with the
-smallest ordering value seen so far. Because that merge gives the same table
+Used by the incremental clean-table merge and by the streaming jobs from
+`foreachBatch`: each batch's rows are merged into a persisted table that
+keeps, per key, the k rows with the smallest ordering value seen so far. Because that merge gives the same table
 whatever order rows arrive in, a replayed micro-batch changes nothing; a
 commit marker per batch id also lets a replay skip the work entirely.
 
@@ -56,8 +56,13 @@ def upsert_smallest(
     k: int,
     commit_name: str,
     buckets: int = DEFAULT_BUCKETS,
+    also_commit: tuple[str, ...] = (),
 ) -> bool:
-    """Merge `batch` into `state`/table keeping the k smallest rows per key; False if already committed."""
+    """Merge `batch` into `state`/table keeping the k smallest rows per key; False if already committed.
+
+    `also_commit` names further markers written with the batch's own, for a
+    batch that covers several units of input (for example several days).
+    """
     if is_committed(spark, state, commit_name):
         return False
     table_path = f"{state}/table"
@@ -80,9 +85,19 @@ def upsert_smallest(
         .partitionBy("_bucket")
         .parquet(table_path)
     )
+    for name in also_commit:
+        touch(spark, f"{state}/commits/{name}")
     touch(spark, f"{state}/commits/{commit_name}")
     return True
 
 
+def commits(spark: SparkSession, state: str) -> set[str]:
+    """Names of the committed batches."""
+    fs, p = _fs(spark, f"{state}/commits")
+    if not fs.exists(p):
+        return set()
+    return {s.getPath().getName() for s in fs.listStatus(p)}
+
+
 def read_upserted(spark: SparkSession, state: str, columns) -> DataFrame:
     return spark.read.parquet(f"{state}/table").select(*columns)
