@@ -432,3 +432,22 @@ UNION ALL SELECT 'monthly_revenue', count(DISTINCT month) FROM clean
 UNION ALL SELECT 'top_customers', least(count(DISTINCT customer_id), 10) FROM clean
 UNION ALL SELECT 'region_performance', count(DISTINCT region) FROM clean
 UNION ALL SELECT 'product_performance', count(DISTINCT product) FROM clean"""
+
+CUSTOMER_SEGMENT_REVENUE = f"""WITH {CLEAN_CTE}
+SELECT a.segment, CAST({_money("c.revenue")} AS DOUBLE) AS revenue, count(*) AS lines,
+       count(DISTINCT c.customer_id) AS customers
+FROM clean c LEFT JOIN customer_accounts a ON a.customer_id = c.customer_id
+GROUP BY a.segment"""
+
+REGION_MISMATCH = f"""WITH {CLEAN_CTE}
+SELECT c.customer_id, a.home_region, c.region, count(*) AS lines, CAST({_money("c.revenue")} AS DOUBLE) AS revenue
+FROM clean c JOIN customer_accounts a ON a.customer_id = c.customer_id
+WHERE a.home_region IS NOT NULL AND c.region <> a.home_region
+GROUP BY c.customer_id, a.home_region, c.region"""
+
+DISCOUNT_PROFILE = f"""WITH {CLEAN_CTE}
+SELECT product, count(*) AS lines,
+       CAST(sum(CAST(discount AS DECIMAL(7,2))) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_discount,
+       max(discount) AS max_discount, CAST(count_if(discount > 1) AS BIGINT) AS whole_percent_lines,
+       CAST(count_if(CAST(discount AS DECIMAL(7,2)) > 0.30) AS BIGINT) AS above_range_lines
+FROM clean GROUP BY product"""

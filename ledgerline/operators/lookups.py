@@ -207,3 +207,51 @@ def late_arrivals(feed: DataFrame, late_after_hours: int = 72) -> DataFrame:
         pct_1dp("late_rows", "rows").alias("late_pct"),
         F.floor(F.col("_max_delay_us") / F.lit(3600 * 1_000_000)).cast("bigint").alias("max_delay_hours"),
     )
+
+
+def customer_segment_revenue(clean: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clean revenue, lines and customers per customer segment (null for unknown customers or segments).
+
+    Lines are reduced to one row per customer before the directory join.
+    """
+    per_customer = clean.groupBy("customer_id").agg(
+        money_sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines")
+    )
+    return (
+        per_customer.join(accounts.select("customer_id", "segment"), "customer_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.sum("_revenue").alias("_revenue"),
+            F.sum("_lines").alias("_lines"),
+            F.count(F.lit(1)).alias("customers"),
+        )
+        .select(
+            "segment",
+            to_double("_revenue").alias("revenue"),
+            F.col("_lines").cast("bigint").alias("lines"),
+            F.col("customers").cast("bigint").alias("customers"),
+        )
+    )
+
+
+def region_mismatch(clean: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clean lines sold outside the customer's home region, per customer and region.
+
+    Only customers with a known home region count; regions compare exactly as
+    stored, so a spelling variant is a mismatch too.
+    """
+    per_pair = clean.groupBy("customer_id", "region").agg(
+        F.count(F.lit(1)).alias("_lines"), money_sum("revenue").alias("_revenue")
+    )
+    homes = accounts.filter(F.col("home_region").isNotNull()).select("customer_id", "home_region")
+    return (
+        per_pair.join(homes, "customer_id")
+        .filter(F.col("region") != F.col("home_region"))
+        .select(
+            "customer_id",
+            "home_region",
+            "region",
+            F.col("_lines").cast("bigint").alias("lines"),
+            to_double("_revenue").alias("revenue"),
+        )
+    )

@@ -377,3 +377,26 @@ def customer_revenue_ranking(clean: DataFrame) -> DataFrame:
             * F.lit(100.0)
         ).alias("cumulative_share_pct"),
     )
+
+
+def discount_profile(clean: DataFrame, max_fraction: str = "0.30") -> DataFrame:
+    """Per product: clean lines, mean and largest discount, and lines whose discount looks mis-keyed.
+
+    A discount above 1 was keyed as a whole percent; one above `max_fraction`
+    is outside the allowed range. Cleaning keeps both, so they reach revenue.
+    """
+    d = F.col("discount").cast("decimal(7,2)")
+    return clean.groupBy("product").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(d).alias("_sum"),
+        F.max("discount").alias("max_discount"),
+        F.count_if(F.col("discount") > 1).alias("whole_percent_lines"),
+        F.count_if(d > F.lit(max_fraction).cast("decimal(7,2)")).alias("above_range_lines"),
+    ).select(
+        "product",
+        F.col("lines").cast("bigint").alias("lines"),
+        ratio("_sum", "lines").alias("mean_discount"),
+        "max_discount",
+        F.col("whole_percent_lines").cast("bigint").alias("whole_percent_lines"),
+        F.col("above_range_lines").cast("bigint").alias("above_range_lines"),
+    )

@@ -298,3 +298,15 @@ def inject_invalid(spark: SparkSession, folder: str) -> DataFrame:
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines plus exact copies of a seeded share of them."""
     return synthetic.inject_duplicates(clean_orders(spark, folder))
+
+
+def customer_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.customer_segment_revenue(clean_orders(spark, folder), read_customer_accounts(spark, folder))
+
+
+def region_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_mismatch(clean_orders(spark, folder), read_customer_accounts(spark, folder))
+
+
+def discount_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discount_profile(clean_orders(spark, folder))
