@@ -4,8 +4,10 @@ Every report groups first, so the shuffle carries one partial aggregate per
 group and task, never raw lines; a customer holding a large share of lines is
 combined on the map side like any other. Sums are exact decimals (see
 functions.columns) and money is rounded half-to-even only in the final
-projection. Shares divide by the grand total, which is computed once as a
-scalar subquery and inlined as a constant instead of joined.
+projection. Shares divide by the grand total, taken as a scalar subquery
+over the already-grouped table: Spark reuses the grouping's shuffle for it,
+so the clean table is not recomputed, and the total is inlined as a constant
+instead of joined to every group.
 
 "Orders" counts clean lines, not distinct order ids, and no status is
 excluded: cancelled and pending lines count as revenue.
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import money_sum, pct_1dp, ratio, round_money, to_double
 
 
-def clean_total(clean: DataFrame) -> Column:
-    """All clean revenue as a scalar subquery (exact decimal)."""
-    return clean.select(money_sum("revenue")).scalar()
+def grouped_total(per_group: DataFrame) -> Column:
+    """The sum of `_revenue` over a grouped table, as a scalar subquery (exact decimal)."""
+    return per_group.select(F.sum("_revenue")).scalar()
 
 
 def revenue_by(clean: DataFrame, *dims: str | Column, **measures: Column) -> DataFrame:
@@ -97,9 +99,10 @@ def top_customers(clean: DataFrame, n: int = 10) -> DataFrame:
     Plan: the sort-and-limit becomes a per-task top-n merged once, so only n
     rows per task cross the network.
     """
-    total = clean_total(clean)
+    per_customer = revenue_by(clean, "customer_id")
+    total = grouped_total(per_customer)
     top = (
-        revenue_by(clean, "customer_id")
+        per_customer
         .orderBy(F.col("_revenue").desc(), F.col("customer_id").asc())
         .limit(n)
     )
@@ -114,9 +117,10 @@ def top_customers(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def region_performance(clean: DataFrame) -> DataFrame:
     """Revenue, line count, average line value and share per region, largest first."""
-    total = clean_total(clean)
+    per_region = revenue_by(clean, "region")
+    total = grouped_total(per_region)
     return (
-        revenue_by(clean, "region")
+        per_region
         .select(
             "region",
             round_money("_revenue").alias("revenue"),
@@ -132,9 +136,10 @@ def region_performance(clean: DataFrame) -> DataFrame:
 
 def product_performance(clean: DataFrame) -> DataFrame:
     """Revenue, units sold and share per product, largest first."""
-    total = clean_total(clean)
+    per_product = revenue_by(clean, "product", _units=F.sum("quantity"))
+    total = grouped_total(per_product)
     return (
-        revenue_by(clean, "product", _units=F.sum("quantity"))
+        per_product
         .select(
             "product",
             round_money("_revenue").alias("revenue"),
@@ -149,8 +154,9 @@ def product_performance(clean: DataFrame) -> DataFrame:
 
 def revenue_by_status(clean: DataFrame) -> DataFrame:
     """Revenue, lines and share per order status."""
-    total = clean_total(clean)
-    return revenue_by(clean, "status").select(
+    per_status = revenue_by(clean, "status")
+    total = grouped_total(per_status)
+    return per_status.select(
         "status",
         to_double("_revenue").alias("revenue"),
         F.col("_lines").cast("bigint").alias("orders"),
@@ -223,7 +229,7 @@ def top_customers_per_month(clean: DataFrame, n: int = 5) -> DataFrame:
     each task sends at most n customers per month.
     """
     per_pair = revenue_by(clean, "month", "customer_id")
-    month_totals = revenue_by(clean, "month").select("month", F.col("_revenue").alias("_month_revenue"))
+    month_totals = per_pair.groupBy("month").agg(F.sum("_revenue").alias("_month_revenue"))
     w = Window.partitionBy("month").orderBy(F.col("_revenue").desc(), F.col("customer_id").asc())
     top = per_pair.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return top.join(month_totals, "month").select(
@@ -238,7 +244,7 @@ def top_customers_per_month(clean: DataFrame, n: int = 5) -> DataFrame:
 def region_share_by_month(clean: DataFrame) -> DataFrame:
     """Each region's share of its month's revenue."""
     per_pair = revenue_by(clean, "month", "region")
-    month_totals = revenue_by(clean, "month").select("month", F.col("_revenue").alias("_month_revenue"))
+    month_totals = per_pair.groupBy("month").agg(F.sum("_revenue").alias("_month_revenue"))
     return per_pair.join(month_totals, "month").select(
         "month",
         "region",
@@ -367,7 +373,7 @@ def customer_revenue_ranking(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
         F.coalesce(F.sum("_part_revenue").over(before), F.lit(0)).alias("_revenue_offset"),
     )
-    total = clean_total(clean)
+    total = per_part.select(F.sum("_part_revenue")).scalar()
     return local.join(F.broadcast(offsets), "_part").select(
         "customer_id",
         to_double("_revenue").alias("revenue"),
