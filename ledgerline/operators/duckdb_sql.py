@@ -451,3 +451,24 @@ SELECT product, count(*) AS lines,
        max(discount) AS max_discount, CAST(count_if(discount > 1) AS BIGINT) AS whole_percent_lines,
        CAST(count_if(CAST(discount AS DECIMAL(7,2)) > 0.30) AS BIGINT) AS above_range_lines
 FROM clean GROUP BY product"""
+
+KPI_DISPLAY = f"""WITH card AS ({QUALITY_SCORECARD}),
+summary AS ({CLEAN_SUMMARY}),
+kpis AS ({SALES_KPIS}),
+tiles AS (
+    SELECT 1 AS pos, 'Total Records' AS metric, CAST(total_records AS VARCHAR) AS value FROM card
+    UNION ALL SELECT 2, 'Missing Values', CAST(missing_rows AS VARCHAR) FROM card
+    UNION ALL SELECT 3, 'Invalid Orders', CAST(invalid_rows AS VARCHAR) FROM card
+    UNION ALL SELECT 4, 'Duplicate Rows', CAST(duplicate_rows AS VARCHAR) FROM card
+    UNION ALL SELECT 5, 'Clean Records', CAST(clean_records AS VARCHAR) FROM card
+    UNION ALL SELECT 6, 'Quality Score', format('{{:.1f}}%', quality_score) FROM card
+    UNION ALL SELECT 7, 'Clean Record Count', CAST(clean_rows AS VARCHAR) FROM summary
+    UNION ALL SELECT 8, 'Unique Customers', CAST(unique_customers AS VARCHAR) FROM summary
+    UNION ALL SELECT 9, 'Total Revenue', '$' || format('{{:,.0f}}', round_even(total_revenue, 0)) FROM summary
+    UNION ALL SELECT 10, 'Avg Order Value', '$' || format('{{:,.0f}}', round_even(avg_order_value, 0)) FROM summary
+    UNION ALL SELECT 11, 'Date Range', strftime(first_date, '%Y-%m-%d') || ' → ' || strftime(last_date, '%Y-%m-%d')
+        FROM summary
+    UNION ALL SELECT 12, 'Total Orders', format('{{:,}}', total_orders) FROM kpis
+    UNION ALL SELECT 13, 'Top Region', top_region FROM kpis
+)
+SELECT metric, coalesce(value, '') AS value FROM tiles"""
