@@ -58,6 +58,7 @@ def incremental_clean_merge(
     state = target or output_path(spark, "incremental_clean", feed_state_name(folder))
     raw = ingest.typed_raw(read_order_feed(spark, folder)).withColumn("_day", F.to_date("ingested_at"))
     done = commits(spark, state)
+    # Landing days are calendar values, so this list stays small at any data size.
     days = [
         r._day.isoformat()
         for r in raw.select("_day").distinct().orderBy("_day").collect()

@@ -61,11 +61,15 @@ def export_clean(spark: SparkSession, folder: str, target: str | None = None) ->
     return _export_clean(cleaning.clean_sales(raw), target)
 
 
+def _write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each table under its name; return the written tables as read back."""
+    return {name: write_and_read(df, f"{root}/{name}") for name, df in tables.items()}
+
+
 def _write_named(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table under its name and return (table_name, row_count) of what was read back."""
     counts = []
-    for name, df in tables.items():
-        back = write_and_read(df, f"{root}/{name}")
+    for name, back in _write_tables(tables, root).items():
         counts.append(back.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
@@ -128,8 +132,8 @@ def run_summary(spark: SparkSession, folder: str, target: str | None = None) ->
     clean_written = cleaning.clean_sales(raw)
     write_table(clean_written.select(*EXPORT_COLUMNS), f"{root}/export_clean", partition_by="month")
     clean = read_table(spark, f"{root}/export_clean", _schema_of(clean_written, EXPORT_COLUMNS))
-    _write_named(audit_tables(raw, clean), f"{root}/quality_report").collect()
-    _write_named(sales_tables(clean), f"{root}/sales_report").collect()
+    _write_tables(audit_tables(raw, clean), f"{root}/quality_report")
+    _write_tables(sales_tables(clean), f"{root}/sales_report")
     card = read_table(spark, f"{root}/quality_report/quality_scorecard")
     raw_rows = read_table(spark, f"{root}/raw_orders").select(F.count(F.lit(1))).scalar()
     clean_rows = clean.select(F.count(F.lit(1))).scalar()
