@@ -12,6 +12,8 @@ export) and the sales reports are computed from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,9 @@ from ledgerline.schema import EXPORT_COLUMNS, RAW_COLUMNS
 from ledgerline.sources.sinks import output_path, read_table, write_and_read, write_table
 from ledgerline.sources.tables import read_order_feed
 
+# Report tables written concurrently by one run.
+WRITE_THREADS = 5
+
 AUDIT_TABLES = ("quality_scorecard", "missing_profile", "rule_violations", "duplicate_report", "clean_summary")
 SALES_TABLES = ("sales_kpis", "monthly_revenue", "top_customers", "region_performance", "product_performance")
 
@@ -62,8 +67,14 @@ def export_clean(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def _write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write each table under its name; return the written tables as read back."""
-    return {name: write_and_read(df, f"{root}/{name}") for name, df in tables.items()}
+    """Write each table under its name; return the written tables as read back.
+
+    The tables are independent, so their write jobs are submitted from a few
+    threads at once and Spark schedules their tasks side by side.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(write_and_read, df, f"{root}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _write_named(tables: dict[str, DataFrame], root: str) -> DataFrame:
@@ -132,8 +143,9 @@ def run_summary(spark: SparkSession, folder: str, target: str | None = None) ->
     clean_written = cleaning.clean_sales(raw)
     write_table(clean_written.select(*EXPORT_COLUMNS), f"{root}/export_clean", partition_by="month")
     clean = read_table(spark, f"{root}/export_clean", _schema_of(clean_written, EXPORT_COLUMNS))
-    _write_tables(audit_tables(raw, clean), f"{root}/quality_report")
-    _write_tables(sales_tables(clean), f"{root}/sales_report")
+    reports_out = {f"quality_report/{k}": v for k, v in audit_tables(raw, clean).items()}
+    reports_out.update({f"sales_report/{k}": v for k, v in sales_tables(clean).items()})
+    _write_tables(reports_out, root)
     card = read_table(spark, f"{root}/quality_report/quality_scorecard")
     raw_rows = read_table(spark, f"{root}/raw_orders").select(F.count(F.lit(1))).scalar()
     clean_rows = clean.select(F.count(F.lit(1))).scalar()
