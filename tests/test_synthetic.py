@@ -59,3 +59,22 @@ def test_dedupe_undoes_injected_copies(spark, data_root):
     assert with_copies.count() > clean.count()
     back = cleaning.dedupe_first(with_copies)
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+
+def test_injection_changes_only_chosen_values(spark, data_root):
+    from ledgerline.plans import jobs
+
+    clean = jobs.clean_orders(spark, os.path.join(data_root, "sf0.01")).cache()
+    n = clean.count()
+    nulled = synthetic.inject_nulls(clean, seed=5).alias("o").join(clean.alias("i"), "row_seq")
+    for c, rate in synthetic.NULL_RATES.items():
+        assert nulled.filter(F.col(f"o.{c}").isNotNull() & (F.col(f"o.{c}") != F.col(f"i.{c}"))).count() == 0
+        assert _within(nulled.filter(F.col(f"o.{c}").isNull()).count(), n, rate)
+    bad = synthetic.inject_invalid(clean, seed=5).alias("o").join(clean.alias("i"), "row_seq")
+    changed_q = bad.filter(F.col("o.quantity") != F.col("i.quantity")).select("o.quantity").distinct().collect()
+    assert {r.quantity for r in changed_q} <= set(synthetic.QUANTITY_VALUES)
+    changed_p = bad.filter(F.col("o.unit_price") != F.col("i.unit_price")).select("o.unit_price").distinct().collect()
+    assert {r.unit_price for r in changed_p} <= set(synthetic.PRICE_VALUES)
+    assert bad.filter(F.col("o.status") != F.col("i.status")).count() == 0
+    other_seed = synthetic.inject_nulls(clean, seed=6)
+    assert synthetic.inject_nulls(clean, seed=5).exceptAll(other_seed).count() > 0
