@@ -29,7 +29,8 @@ def grouped_count_text(c: Column) -> Column:
 
 
 def pct_text(c: Column) -> Column:
-    return F.format_string("%.1f%%", c)
+    # format_string renders a null argument as the text "null", so guard it.
+    return F.when(c.isNotNull(), F.format_string("%.1f%%", c))
 
 
 def date_range_text(first: Column, last: Column) -> Column:

@@ -8,6 +8,8 @@ mistakes in either. Each constant is named for the result it computes.
 
 from __future__ import annotations
 
+# count_if is wrapped in coalesce(..., 0) throughout: over no rows DuckDB returns NULL.
+
 # Typed raw lines: calendar date, NaN price as null, exact revenue, month.
 RAW_CTE = """
 feed AS (
@@ -70,8 +72,8 @@ FROM numbered"""
 QUALITY_SCORECARD = f"""WITH {RAW_CTE},
 c AS (
     SELECT count(*) AS total_records,
-           CAST(count_if(is_missing) AS BIGINT) AS missing_rows,
-           CAST(count_if(is_invalid) AS BIGINT) AS invalid_rows,
+           CAST(coalesce(count_if(is_missing), 0) AS BIGINT) AS missing_rows,
+           CAST(coalesce(count_if(is_invalid), 0) AS BIGINT) AS invalid_rows,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id, customer_id, product, quantity,
                                                             unit_price FROM raw)) AS duplicate_rows
     FROM raw
@@ -86,8 +88,8 @@ FROM c"""
 MISSING_PROFILE = f"""WITH {RAW_CTE},
 c AS (
     SELECT count(*) AS n,
-           count_if(customer_id IS NULL) AS c1, count_if(unit_price IS NULL) AS c2,
-           count_if(region IS NULL) AS c3
+           coalesce(count_if(customer_id IS NULL), 0) AS c1, coalesce(count_if(unit_price IS NULL), 0) AS c2,
+           coalesce(count_if(region IS NULL), 0) AS c3
     FROM raw
 ),
 r AS (
@@ -104,8 +106,8 @@ FROM r"""
 
 RULE_VIOLATIONS = f"""WITH {RAW_CTE},
 c AS (
-    SELECT count(*) AS n, count_if(quantity <= 0) AS c1, count_if(quantity = 0) AS c2,
-           count_if(unit_price < 0) AS c3
+    SELECT count(*) AS n, coalesce(count_if(quantity <= 0), 0) AS c1, coalesce(count_if(quantity = 0), 0) AS c2,
+           coalesce(count_if(unit_price < 0), 0) AS c3
     FROM raw
 ),
 r AS (
@@ -136,7 +138,7 @@ FROM r"""
 
 NULL_COOCCURRENCE = f"""WITH {RAW_CTE}
 SELECT customer_id IS NULL AS customer_missing, unit_price IS NULL AS price_missing,
-       region IS NULL AS region_missing, count(*) AS rows, CAST(count_if(is_invalid) AS BIGINT) AS invalid_rows
+       region IS NULL AS region_missing, count(*) AS rows, CAST(coalesce(count_if(is_invalid), 0) AS BIGINT) AS invalid_rows
 FROM raw GROUP BY ALL"""
 
 _FLAGGED_CTE = f"""{RAW_CTE},
@@ -149,8 +151,8 @@ flagged AS (
 
 MONTHLY_QUALITY_SCORECARD = f"""WITH {_FLAGGED_CTE},
 c AS (
-    SELECT month, count(*) AS t, CAST(count_if(is_missing) AS BIGINT) AS m,
-           CAST(count_if(is_invalid) AS BIGINT) AS i, CAST(count_if(is_duplicate) AS BIGINT) AS d
+    SELECT month, count(*) AS t, CAST(coalesce(count_if(is_missing), 0) AS BIGINT) AS m,
+           CAST(coalesce(count_if(is_invalid), 0) AS BIGINT) AS i, CAST(coalesce(count_if(is_duplicate), 0) AS BIGINT) AS d
     FROM flagged GROUP BY month
 )
 SELECT month, t AS total_records, m AS missing_rows, i AS invalid_rows, d AS duplicate_rows,
@@ -158,9 +160,9 @@ SELECT month, t AS total_records, m AS missing_rows, i AS invalid_rows, d AS dup
 FROM c"""
 
 QUALITY_BY_SOURCE_FILE = f"""WITH {_FLAGGED_CTE}
-SELECT source_file, count(*) AS total_records, CAST(count_if(is_missing) AS BIGINT) AS missing_rows,
-       CAST(count_if(is_invalid) AS BIGINT) AS invalid_rows,
-       CAST(count_if(is_duplicate) AS BIGINT) AS duplicate_rows,
+SELECT source_file, count(*) AS total_records, CAST(coalesce(count_if(is_missing), 0) AS BIGINT) AS missing_rows,
+       CAST(coalesce(count_if(is_invalid), 0) AS BIGINT) AS invalid_rows,
+       CAST(coalesce(count_if(is_duplicate), 0) AS BIGINT) AS duplicate_rows,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
 FROM flagged GROUP BY source_file"""
 
@@ -181,8 +183,8 @@ kept AS (
     FROM g JOIN raw r ON r.row_seq = g.kept_row_seq
 )
 SELECT k.order_id, k.customer_id, k.product, k.quantity, k.unit_price, k.occurrences, k.kept_row_seq,
-       CAST(count_if(r.order_date IS DISTINCT FROM k.k_date OR r.region IS DISTINCT FROM k.k_region
-                     OR r.discount IS DISTINCT FROM k.k_discount OR r.status IS DISTINCT FROM k.k_status)
+       CAST(coalesce(count_if(r.order_date IS DISTINCT FROM k.k_date OR r.region IS DISTINCT FROM k.k_region
+                     OR r.discount IS DISTINCT FROM k.k_discount OR r.status IS DISTINCT FROM k.k_status), 0)
             AS BIGINT) AS differing_rows
 FROM kept k JOIN raw r
   ON r.order_id IS NOT DISTINCT FROM k.order_id AND r.customer_id IS NOT DISTINCT FROM k.customer_id
@@ -213,11 +215,11 @@ SELECT {_RAW_ORDER_COLUMNS} FROM (
 CLEAN_SALES = f"WITH {CLEAN_CTE} SELECT * FROM clean"
 
 CLEAN_SUMMARY = f"""WITH {CLEAN_CTE}
-SELECT count(*) AS clean_rows, CAST(coalesce(t, 0) AS DOUBLE) AS total_revenue,
-       CAST(t AS DOUBLE) / NULLIF(count(*), 0) AS avg_order_value,
+SELECT count(*) AS clean_rows, CAST(coalesce({_money("revenue")}, 0) AS DOUBLE) AS total_revenue,
+       CAST({_money("revenue")} AS DOUBLE) / NULLIF(count(*), 0) AS avg_order_value,
        count(DISTINCT customer_id) AS unique_customers, min(order_date) AS first_date,
        max(order_date) AS last_date
-FROM clean, total GROUP BY t"""
+FROM clean"""
 
 SALES_KPIS = f"""WITH {CLEAN_CTE},
 per_region AS (SELECT region, {_money("revenue")} AS r FROM clean GROUP BY region)
@@ -384,8 +386,8 @@ LATE_ARRIVALS = """WITH d AS (
            date_diff('microsecond', order_date, ingested_at) AS us
     FROM order_feed
 )
-SELECT month, count(*) AS rows, CAST(count_if(us > 259200000000) AS BIGINT) AS late_rows,
-       """ + _pct("count_if(us > 259200000000)", "count(*)") + """ AS late_pct,
+SELECT month, count(*) AS rows, CAST(coalesce(count_if(us > 259200000000), 0) AS BIGINT) AS late_rows,
+       """ + _pct("coalesce(count_if(us > 259200000000), 0)", "count(*)") + """ AS late_pct,
        CAST(floor(max(us) / 3600000000.0) AS BIGINT) AS max_delay_hours
 FROM d GROUP BY month"""
 
@@ -448,8 +450,8 @@ GROUP BY c.customer_id, a.home_region, c.region"""
 DISCOUNT_PROFILE = f"""WITH {CLEAN_CTE}
 SELECT product, count(*) AS lines,
        CAST(sum(CAST(discount AS DECIMAL(7,2))) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_discount,
-       max(discount) AS max_discount, CAST(count_if(discount > 1) AS BIGINT) AS whole_percent_lines,
-       CAST(count_if(CAST(discount AS DECIMAL(7,2)) > 0.30) AS BIGINT) AS above_range_lines
+       max(discount) AS max_discount, CAST(coalesce(count_if(discount > 1), 0) AS BIGINT) AS whole_percent_lines,
+       CAST(coalesce(count_if(CAST(discount AS DECIMAL(7,2)) > 0.30), 0) AS BIGINT) AS above_range_lines
 FROM clean GROUP BY product"""
 
 KPI_DISPLAY = f"""WITH card AS ({QUALITY_SCORECARD}),
