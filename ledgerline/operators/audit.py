@@ -12,7 +12,7 @@ first row of each key is found the same way and matched back by `row_seq`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import (
@@ -35,40 +35,79 @@ from ledgerline.schema import DUP_KEY, ORDER_FEED_SCHEMA
 PASS_THRESHOLD = 80.0
 
 
+# Copies of one line are regenerated in blocks of at most this many rows, so
+# no task holds a large array and a line delivered very many times is
+# expanded by many tasks.
+COPY_BLOCK = 100_000
+
+
+def expand_copies(df: DataFrame, count_col: str, block: int = COPY_BLOCK) -> DataFrame:
+    """One row per unit of `count_col` (rows with a count of 0 vanish), other columns repeated.
+
+    Counts up to `block` expand in place. Larger counts are first cut into
+    blocks, the block rows are spread over tasks, and each block expands
+    there, so the work and memory for one huge count are shared.
+    """
+    n = F.col(count_col).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    rest = [c for c in df.columns if c != count_col]
+    small = df.filter((n > 0) & (n <= block)).select(*rest, F.explode(F.sequence(one, n)).alias("_unit"))
+    last_block = ((n - one) / F.lit(block)).cast("bigint")
+    blocks = (
+        df.filter(n > block)
+        .select(*rest, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"))
+        # An explicit partition count keeps adaptive execution from merging
+        # these few, small block rows back into one task.
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block", *rest)
+    )
+    block_size = F.least(F.lit(block).cast("bigint"), F.col("_n") - F.col("_block") * F.lit(block))
+    big = blocks.select(*rest, F.explode(F.sequence(one, block_size)).alias("_unit"))
+    return small.unionByName(big).drop("_unit")
+
+
 def quality_flags(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     """Flag every stored row as missing, invalid, duplicate on `keys`, duplicate on order_id.
 
     The first row of a key group is the one with the smallest row_seq; of
     identical copies sharing that row_seq exactly one counts as first.
 
-    Plan: the first row_seq of each key is a map-side-combined min aggregate,
-    and the first of each order_id is derived from that much smaller table
-    (a key group never spans two order ids). Rows are then matched to the firsts
-    by row_seq, and the copy number comes from a window over row_seq that
-    reuses the join's partitioning, so it adds no shuffle.
+    Plan: stored rows are first counted per distinct line (rows sharing a
+    row_seq are identical), a map-side-combined aggregate, so a line
+    delivered many times becomes one row with a count. The first row_seq of
+    each key comes from that reduced table, and the first of each order_id from
+    the per-key table (a key group never spans two order ids). Lines and firsts
+    then meet by row_seq, one row per side, and each line is expanded back to
+    its copies: one copy takes the line's own flags, the others are duplicates.
     """
-    rows = raw.select(
+    lines = raw.groupBy(
         "row_seq",
         *keys,
         is_missing().alias("is_missing"),
         is_invalid().alias("is_invalid"),
-    )
-    key_first = rows.groupBy(*keys).agg(F.min("row_seq").alias("row_seq"))
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    key_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("row_seq"))
     order_first = key_first.groupBy("order_id").agg(F.min("row_seq").alias("row_seq"))
     firsts = key_first.select("row_seq", F.lit(True).alias("_first_on_key")).join(
         order_first.select("row_seq", F.lit(True).alias("_first_on_order")), "row_seq", "left"
     )
-    copy_no = F.row_number().over(Window.partitionBy("row_seq").orderBy("row_seq"))
-    flagged = rows.join(firsts, "row_seq", "left").withColumn("_copy", copy_no)
-    first_copy = F.col("_copy") == 1
-    return flagged.select(
-        "row_seq",
-        "is_missing",
-        "is_invalid",
-        (~(F.coalesce(F.col("_first_on_key"), F.lit(False)) & first_copy)).alias("is_duplicate"),
-        (~(F.coalesce(F.col("_first_on_order"), F.lit(False)) & first_copy)).alias(
-            "is_duplicate_order_id"
+    joined = lines.select("row_seq", "is_missing", "is_invalid", "_copies").join(firsts, "row_seq", "left")
+    on_key = F.coalesce(F.col("_first_on_key"), F.lit(False))
+    on_order = F.coalesce(F.col("_first_on_order"), F.lit(False))
+    variants = F.array(
+        F.struct(
+            (~on_key).alias("is_duplicate"),
+            (~on_order).alias("is_duplicate_order_id"),
+            F.lit(1).cast("bigint").alias("n"),
         ),
+        F.struct(
+            F.lit(True).alias("is_duplicate"),
+            F.lit(True).alias("is_duplicate_order_id"),
+            (F.col("_copies") - 1).alias("n"),
+        ),
+    )
+    per_variant = joined.select("row_seq", "is_missing", "is_invalid", F.inline(variants))
+    return expand_copies(per_variant, "n").select(
+        "row_seq", "is_missing", "is_invalid", "is_duplicate", "is_duplicate_order_id"
     )
 
 

@@ -52,3 +52,13 @@ def test_hot_key_keeps_one_first_row(spark, skewed):
     assert clean.groupBy("order_id", "customer_id", "product", "quantity", "unit_price").count().filter("count > 1").count() == 0
     ranked = reports.customer_revenue_ranking(clean).orderBy("rank").collect()
     assert ranked[-1].cumulative_share_pct == pytest.approx(100.0, abs=1e-9)
+
+
+def test_copy_expansion_is_exact_and_spread(spark):
+    from ledgerline.operators.audit import expand_copies
+
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 250_001)], "k string, n bigint")
+    out = expand_copies(df, "n", block=100_000)
+    assert sorted(tuple(r) for r in out.groupBy("k").count().collect()) == [("b", 1), ("c", 7), ("d", 250_001)]
+    tasks = out.filter("k = 'd'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
