@@ -389,9 +389,11 @@ def exact_redeliveries(feed: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     """Every stored row cleaning removes, with the first step that removed it.
 
-    'missing' and 'invalid' are decided row by row. The rest are the survivors
-    of both filters minus the rows deduplication keeps, taken as a bag
-    difference so that an identical copy of a kept row is quarantined once.
+    'missing' and 'invalid' are decided row by row. Among the survivors of
+    both filters, identical copies are counted per line by a map-side-combined
+    aggregate; each key keeps its line with the smallest row_seq, and every
+    other copy is quarantined as 'duplicate', regenerated in spread blocks so a
+    line delivered very many times is not expanded by one task.
     """
     missing = is_missing()
     reason = (
@@ -400,8 +402,11 @@ def quarantine(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
         .otherwise(F.lit(None))
     )
     filtered_out = raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    survivors = keep_valid(drop_incomplete(raw))
-    duplicates = survivors.exceptAll(dedupe_first(survivors, keys)).withColumn(
-        "reason", F.lit("duplicate")
+    columns = raw.columns
+    lines = keep_valid(drop_incomplete(raw)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = lines.groupBy(*keys).agg(F.min("row_seq").alias("row_seq")).select("row_seq", F.lit(1).alias("_kept"))
+    surplus = lines.join(kept, "row_seq", "left").select(
+        *columns, (F.col("_copies") - F.coalesce(F.col("_kept"), F.lit(0))).alias("_n")
     )
+    duplicates = expand_copies(surplus, "_n").withColumn("reason", F.lit("duplicate"))
     return filtered_out.unionByName(duplicates)
