@@ -43,3 +43,20 @@ def test_filters_reach_the_scan(spark, data_root):
     clean = jobs.clean_orders(spark, os.path.join(data_root, "sf0.001"))
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(region)" in plan
+
+
+def _read_only_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+    )
+
+
+@pytest.mark.parametrize("name", _read_only_jobs())
+def test_no_cross_joins(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
