@@ -46,7 +46,11 @@ def feed_state_name(folder: str) -> str:
 
 
 def incremental_clean_merge(
-    spark: SparkSession, folder: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+    per_day: bool = False,
 ) -> DataFrame:
     """Merge every landing day not yet committed into the persisted clean table.
 
@@ -54,6 +58,10 @@ def incremental_clean_merge(
     quantity and price) before they are merged. Committed days are skipped,
     so a stopped run resumes where it left off and a rerun changes nothing.
     Returns the table as of the last committed day.
+
+    With `per_day`, pending days are merged and committed one at a time, so
+    the persisted table after every day equals a full clean run over the lines
+    landed up to that day; each day then costs a Spark pass of its own.
     """
     state = target or output_path(spark, "incremental_clean", feed_state_name(folder))
     raw = ingest.typed_raw(read_order_feed(spark, folder)).withColumn("_day", F.to_date("ingested_at"))
@@ -65,20 +73,26 @@ def incremental_clean_merge(
         if r._day.isoformat() not in done
     ]
     if days:
-        pending = cleaning.keep_valid(cleaning.drop_incomplete(raw)).filter(
-            F.col("_day").isin([dt.date.fromisoformat(d) for d in days])
-        )
-        upsert_smallest(
-            spark,
-            state,
-            pending.select(*CLEAN_COLUMNS),
-            DUP_KEY,
-            "row_seq",
-            1,
-            f"{days[0]}_to_{days[-1]}",
-            buckets,
-            also_commit=tuple(days),
-        )
+        survivors = cleaning.keep_valid(cleaning.drop_incomplete(raw))
+        groups = [[d] for d in days] if per_day else [days]
+        for group in groups:
+            _merge_days(spark, state, survivors, group, buckets)
     if not path_exists(spark, f"{state}/table"):
         return cleaning.clean_sales(raw.drop("_day"))
     return read_table(spark, f"{state}/table").select(*CLEAN_COLUMNS)
+
+
+def _merge_days(spark: SparkSession, state: str, survivors: DataFrame, days: list[str], buckets: int) -> None:
+    """Upsert the surviving lines of the given landing days and commit each of those days."""
+    pending = survivors.filter(F.col("_day").isin([dt.date.fromisoformat(d) for d in days]))
+    upsert_smallest(
+        spark,
+        state,
+        pending.select(*CLEAN_COLUMNS),
+        DUP_KEY,
+        "row_seq",
+        1,
+        f"{days[0]}_to_{days[-1]}",
+        buckets,
+        also_commit=tuple(days),
+    )

@@ -96,7 +96,8 @@ def commits(spark: SparkSession, state: str) -> set[str]:
     fs, p = _fs(spark, f"{state}/commits")
     if not fs.exists(p):
         return set()
-    return {s.getPath().getName() for s in fs.listStatus(p)}
+    names = (s.getPath().getName() for s in fs.listStatus(p))
+    return {n for n in names if not n.startswith((".", "_"))}
 
 
 def read_upserted(spark: SparkSession, state: str, columns) -> DataFrame:

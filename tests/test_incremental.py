@@ -41,3 +41,23 @@ def test_whole_feed_and_rerun(spark, data_root, tmp_path):
     assert _same(first, expected)
     again = incremental.incremental_clean_merge(spark, folder, state)
     assert _same(again, expected)
+
+
+def test_per_day_mode_commits_each_day(spark, tmp_path):
+    from fixtures import feed_rows
+    from ledgerline.schema import ORDER_FEED_SCHEMA
+
+    # Made-up lines landing over four days, later days carrying smaller row_seq values.
+    rows = feed_rows(list(reversed(EDGE_ROWS)))
+    landed = []
+    for i, r in enumerate(rows):
+        day = 1 + i % 4
+        landed.append(r[:10] + (r[10].replace(year=2025, month=3, day=day),) + r[11:])
+    folder = tmp_path / "feed"
+    spark.createDataFrame(landed, ORDER_FEED_SCHEMA).write.parquet(str(folder / "order_feed.parquet"))
+    state = str(tmp_path / "state")
+    table = incremental.incremental_clean_merge(spark, str(folder), state, per_day=True)
+    expected = cleaning.clean_sales(ingest.typed_raw(read_order_feed(spark, str(folder))))
+    assert _same(table, expected)
+    commits = sorted(c for c in os.listdir(os.path.join(state, "commits")) if not c.startswith("."))
+    assert [c for c in commits if "_to_" not in c] == ["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-04"]
