@@ -47,7 +47,9 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of clean line revenue, one row per quantile (rank error about 1/accuracy)."""
     est = clean.agg(F.percentile_approx("revenue", list(quantiles), accuracy).alias("_v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("_v").alias("revenue"))
+    # With no clean rows the estimate is null: every quantile is reported with a null revenue.
+    values = F.coalesce(F.col("_v"), F.array(*[F.lit(None).cast("double") for _ in quantiles]))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), values.alias("revenue"))
     return est.select(F.inline(pairs)).select(
         F.col("quantile").cast("double").alias("quantile"), F.col("revenue").cast("double").alias("revenue")
     )

@@ -72,3 +72,10 @@ def test_empty_feed_matches_duckdb_everywhere(spark, data_root, tmp_path):
         if problems:
             failures[name] = problems
     assert not failures, failures
+
+
+def test_quantiles_on_an_empty_feed(spark, data_root, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([], ORDER_FEED_SCHEMA).write.parquet(os.path.join(folder, "order_feed.parquet"))
+    got = sorted(tuple(r) for r in jobs.approx_order_value_quantiles(spark, folder).collect())
+    assert got == [(0.5, None), (0.9, None), (0.99, None)]
