@@ -23,6 +23,7 @@ from ledgerline.functions.columns import (
     price_missing,
     status_when,
 )
+from ledgerline.functions.frames import join_null_safe
 from ledgerline.functions.rules import (
     DUPLICATE_CHECKS,
     INVALID_RULES,
@@ -291,7 +292,7 @@ def monthly_quality_scorecard(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
         F.count_if(is_missing()).alias("missing_rows"),
         F.count_if(is_invalid()).alias("invalid_rows"),
     )
-    counts = per_month.join(_first_rows_per(raw, "month", keys), "month", "left").withColumn(
+    counts = join_null_safe(per_month, _first_rows_per(raw, "month", keys), "month").withColumn(
         "duplicate_rows",
         (F.col("total_records") - F.coalesce(F.col("_first_rows"), F.lit(0))).cast("bigint"),
     )
@@ -321,7 +322,7 @@ def quality_by_source_file(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    counts = per_file.join(_first_rows_per(raw, "source_file", keys), "source_file", "left")
+    counts = join_null_safe(per_file, _first_rows_per(raw, "source_file", keys), "source_file")
     return counts.select(
         "source_file",
         F.col("total_records").cast("bigint").alias("total_records"),

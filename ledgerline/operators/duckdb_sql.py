@@ -279,7 +279,7 @@ m AS (SELECT month, {_money("revenue")} AS mt FROM clean GROUP BY month)
 SELECT month, rank, customer_id, revenue, month_share_pct FROM (
     SELECT g.month, row_number() OVER (PARTITION BY g.month ORDER BY r DESC, customer_id) AS rank,
            customer_id, CAST(r AS DOUBLE) AS revenue, {_pct("r", "mt")} AS month_share_pct
-    FROM g JOIN m ON g.month = m.month
+    FROM g JOIN m ON g.month IS NOT DISTINCT FROM m.month
 ) WHERE rank <= 5"""
 
 CUSTOMER_REVENUE_RANKING = f"""WITH {CLEAN_CTE},
@@ -318,14 +318,14 @@ REGION_SHARE_BY_MONTH = f"""WITH {CLEAN_CTE},
 g AS (SELECT month, region, {_money("revenue")} AS r FROM clean GROUP BY month, region),
 m AS (SELECT month, {_money("revenue")} AS mt FROM clean GROUP BY month)
 SELECT g.month, region, CAST(r AS DOUBLE) AS revenue, {_pct("r", "mt")} AS share_pct
-FROM g JOIN m ON g.month = m.month"""
+FROM g JOIN m ON g.month IS NOT DISTINCT FROM m.month"""
 
 REVENUE_RECONCILIATION = f"""WITH {CLEAN_CTE},
 r AS (SELECT month, count(*) AS raw_rows, coalesce({_money("revenue")}, 0) AS rr FROM raw GROUP BY month),
 c AS (SELECT month, count(*) AS clean_rows, {_money("revenue")} AS cr FROM clean GROUP BY month)
 SELECT r.month, raw_rows, coalesce(clean_rows, 0) AS clean_rows, CAST(rr AS DOUBLE) AS raw_revenue,
        CAST(coalesce(cr, 0) AS DOUBLE) AS clean_revenue, CAST(rr - coalesce(cr, 0) AS DOUBLE) AS removed_revenue
-FROM r LEFT JOIN c ON r.month = c.month"""
+FROM r LEFT JOIN c ON r.month IS NOT DISTINCT FROM c.month"""
 
 TOP_REGION = f"""WITH {CLEAN_CTE},
 per_region AS (SELECT region, {_money("revenue")} AS r FROM clean GROUP BY region)

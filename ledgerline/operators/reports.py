@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import money_sum, pct_1dp, ratio, round_money, to_double
+from ledgerline.functions.frames import join_null_safe
 
 
 def grouped_total(per_group: DataFrame) -> Column:
@@ -232,7 +233,7 @@ def top_customers_per_month(clean: DataFrame, n: int = 5) -> DataFrame:
     month_totals = per_pair.groupBy("month").agg(F.sum("_revenue").alias("_month_revenue"))
     w = Window.partitionBy("month").orderBy(F.col("_revenue").desc(), F.col("customer_id").asc())
     top = per_pair.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return top.join(month_totals, "month").select(
+    return join_null_safe(top, month_totals, "month", "inner").select(
         "month",
         F.col("rank").cast("bigint").alias("rank"),
         "customer_id",
@@ -245,7 +246,7 @@ def region_share_by_month(clean: DataFrame) -> DataFrame:
     """Each region's share of its month's revenue."""
     per_pair = revenue_by(clean, "month", "region")
     month_totals = per_pair.groupBy("month").agg(F.sum("_revenue").alias("_month_revenue"))
-    return per_pair.join(month_totals, "month").select(
+    return join_null_safe(per_pair, month_totals, "month", "inner").select(
         "month",
         "region",
         to_double("_revenue").alias("revenue"),
@@ -325,7 +326,7 @@ def revenue_reconciliation(raw: DataFrame, clean: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(38,4)")
     raw_rev = F.coalesce(F.col("_raw_revenue"), zero)
     clean_rev = F.coalesce(F.col("_revenue"), zero)
-    return raw_side.join(clean_side, "month", "left").select(
+    return join_null_safe(raw_side, clean_side, "month").select(
         "month",
         F.col("raw_rows").cast("bigint").alias("raw_rows"),
         F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("clean_rows"),

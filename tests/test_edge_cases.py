@@ -153,3 +153,32 @@ def test_time_of_day_never_moves_the_month(spark):
     rows = [(1, "A", "2024-01-31", "C1", "Laptop", "North", 1, 10.0, 0.0, "Completed")]
     r = raw(spark, rows, hour=23).first()
     assert (r.order_date, r.month) == (dt.date(2024, 1, 31), "2024-01")
+
+
+def test_null_order_date_gets_its_own_month(spark):
+    from ledgerline.operators.ingest import typed_raw
+    from ledgerline.schema import ORDER_FEED_SCHEMA
+
+    # Made-up lines: two copies of one line without an order date, one dated line.
+    undated = (1, "A", None, "C1", "Lamp", "North", 1, 10.0, 0.0, "Completed", dt.datetime(2024, 1, 2), "f")
+    dated = (2, "B", dt.datetime(2024, 1, 1), "C2", "Lamp", "North", 1, 10.0, 0.0, "Completed", dt.datetime(2024, 1, 2), "f")
+    r = typed_raw(spark.createDataFrame([undated, undated, dated], ORDER_FEED_SCHEMA))
+    got = {row.month: (row.total_records, row.duplicate_rows) for row in audit.monthly_quality_scorecard(r).collect()}
+    assert got == {None: (2, 1), "2024-01": (1, 0)}
+
+
+def test_undated_clean_lines_keep_their_null_month(spark):
+    from ledgerline.operators.ingest import typed_raw
+    from ledgerline.schema import ORDER_FEED_SCHEMA
+
+    # Made-up lines: one clean line without an order date, one dated line.
+    undated = (1, "A", None, "C1", "Lamp", "North", 1, 10.0, 0.0, "Completed", dt.datetime(2024, 1, 2), "f")
+    dated = (2, "B", dt.datetime(2024, 1, 1), "C2", "Lamp", "North", 1, 30.0, 0.0, "Completed", dt.datetime(2024, 1, 2), "f")
+    raw = typed_raw(spark.createDataFrame([undated, dated], ORDER_FEED_SCHEMA))
+    clean = cleaning.clean_sales(raw)
+    per_month = {r.month: r.month_share_pct for r in reports.top_customers_per_month(clean).collect()}
+    assert per_month == {None: 100.0, "2024-01": 100.0}
+    shares = {r.month: r.share_pct for r in reports.region_share_by_month(clean).collect()}
+    assert shares == {None: 100.0, "2024-01": 100.0}
+    recon = {r.month: (r.raw_rows, r.clean_rows) for r in reports.revenue_reconciliation(raw, clean).collect()}
+    assert recon == {None: (1, 1), "2024-01": (1, 1)}
