@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_dups import exact_duplicates
+from ledgerline.llm.language import learn, predict
 from ledgerline.llm.mixing import capped_targets, mix, sized
 from ledgerline.llm.near_dups import near_duplicates
 from ledgerline.llm.reputation import judge_urls
 from ledgerline.llm.shards import shard_rows
+from ledgerline.llm.store import new_path
+from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.vectors import near_vectors
 
 #: (verdict, host, path) of the curated URL rules.
 URL_RULES = [
@@ -81,3 +87,30 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     shown = shown.where("doc <> ''").select("url", F.col("doc").cast("long").alias("doc_id"))
     bad = F.greatest(F.col("toxic"), 1 - F.col("quality"))
     return judge_urls(pages, shown.join(labels, "doc_id").select("url", bad.alias("bad")), URL_RULES)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of what language identification learns from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    model = learn(documents.where(~held_out()))
+    return predict(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to token files and tell, from the files, where each document's ids are.
+
+    The tokenizer file is `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names.
+    """
+    path = new_path(spark, "tokens")
+    write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_token_files(spark, path, summary=True)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at a cosine of 0.93."""
+    return near_vectors(_table(spark, folder, "embeddings"), 0.93)

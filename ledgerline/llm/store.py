@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import work_path
+from ledgerline.sources.sinks import output_path
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A folder under the shared output folder that no other run uses."""
+    return output_path(spark, f"llm-{name}-{uuid.uuid4().hex}")
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new folder of the shared work folder and return the written table."""
-    spark = df.sparkSession
-    path = work_path(spark, f"llm-{name}-{uuid.uuid4().hex}")
+    """Write `df` to a new folder under the shared output folder and return the written table."""
+    path = new_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
