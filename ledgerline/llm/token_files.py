@@ -20,27 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import range_coder
-from ledgerline.llm.words import BLOCK, mixed, powers, slices, text_bytes
+from ledgerline.llm.remembered import RememberedPieces
+from ledgerline.llm.words import slices
 
 END_ID = 0
 #: Bytes of text in a segment, unless one document has more.
 SEGMENT_BYTES = 8 << 20
-#: Different pieces that a worker remembers.
-REMEMBERED = 2_000_000
 _SEGMENT = (
     "part int, before long, doc_ids array<long>, lengths array<long>, known binary, scaled binary, "
     "blocks array<binary>, checks array<long>"
 )
 
-_U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
-
-class PieceEncoder:
-    """Encodes the pieces of texts with a byte-level BPE tokenizer file and remembers their ids."""
+class PieceEncoder(RememberedPieces):
+    """Encodes texts with a byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -49,11 +45,6 @@ class PieceEncoder:
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.bytes[number] = len(token)
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.uint32)
 
     @staticmethod
     def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -65,66 +56,27 @@ class PieceEncoder:
         first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         return np.flatnonzero(first)
 
-    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode new pieces, some hundred joined in a text; token lengths in bytes show where each piece ends."""
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        raw = data.tobytes()
-        blank = data[starts] == 0x20
-        texts = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-        alone = np.flatnonzero(~blank).tolist()
-        joined = np.flatnonzero(blank)
-        order = np.concatenate([joined, alone]).astype(np.int64)
-        runs = [b"".join([texts[i] for i in joined[k : k + 256].tolist()]) for k in range(0, len(joined), 256)]
-        runs += [texts[i] for i in alone]
-        ids = []
+    def segment(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode pieces, some hundred joined in a text; token lengths in bytes show where each piece ends."""
+        runs: list[list[bytes]] = [[]]
+        for piece in pieces:
+            if runs[-1] and (piece[0] != 0x20 or len(runs[-1]) == 256):
+                runs.append([])
+            runs[-1].append(piece)
+        found = []
         for k in range(0, len(runs), 64):
-            for x in self.tokenizer.encode_batch_fast([x.decode() for x in runs[k : k + 64]], add_special_tokens=False):
-                ids.append(np.array(x.ids, np.uint32))
-        ids = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        ends_at = np.cumsum(self.bytes[ids])
-        upto = np.searchsorted(ends_at, np.cumsum((ends - starts)[order]), side="left") + 1
-        begin = np.concatenate([[0], upto[:-1]])
-        keys = np.concatenate([self.keys, keys[order]])
-        by = np.argsort(keys)
-        self.starts = np.concatenate([self.starts, begin + len(self.ids)])[by]
-        self.sizes = np.concatenate([self.sizes, (upto - begin).astype(np.int32)])[by]
-        self.keys, self.ids = keys[by], np.concatenate([self.ids, ids])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            texts = [b"".join(x).decode() for x in runs[k : k + 64]]
+            found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        upto = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(x) for x in pieces])) + 1
+        return ids, np.diff(upto, prepend=0), np.zeros(len(pieces))
+
+    def with_ends(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `END_ID`, and the number of ids of each text."""
-        data, offsets = text_bytes(texts)
-        starts = self.cuts(data, offsets)
-        hashes = np.empty(len(starts), np.uint64)
-        at = 0
-        while at < len(starts):
-            low = starts[at]
-            stop = max(at + 1, int(np.searchsorted(starts, low + BLOCK)))
-            high = starts[stop] if stop < len(starts) else len(data)
-            terms = _VALUES[data[low:high]] * powers(_BASE, high - low)[: high - low]
-            inside = starts[at:stop] - low
-            hashes[at:stop] = np.add.reduceat(terms, inside) * powers(pow(_BASE, -1, 1 << 64), high - low)[inside]
-            at = stop
-        ends = np.append(starts[1:], len(data))[: len(starts)]
-        keys, first, piece = np.unique(mixed(hashes), return_index=True, return_inverse=True)
-        known = np.searchsorted(self.keys, keys)
-        new = np.ones(len(keys), bool)
-        inside = known < len(self.keys)
-        new[inside] = self.keys[known[inside]] != keys[inside]
-        if new.any():
-            if len(self.keys) > REMEMBERED:
-                new[:] = True
-            self.learn(keys[new], data, starts[first[new]], ends[first[new]])
-            known = np.searchsorted(self.keys, keys)
-        known = known[piece]
-        sizes = self.sizes[known].astype(np.int64)
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        lengths = np.diff(upto[np.searchsorted(starts, offsets)])
-        out = np.full(upto[-1] + len(texts), END_ID, np.uint32)
-        shift = np.repeat(self.starts[known] - upto[:-1], sizes)
-        ids = self.ids[shift + np.arange(upto[-1])]
-        text = np.repeat(np.arange(len(texts)), lengths)
-        out[np.arange(upto[-1]) + text] = ids
+        found = self.encode(texts)
+        lengths = np.diff(found["upto"])
+        out = np.full(len(found["ids"]) + len(texts), END_ID, np.uint32)
+        out[np.arange(len(found["ids"])) + np.repeat(np.arange(len(texts)), lengths)] = found["ids"]
         return out, lengths + 1
 
 
@@ -148,7 +100,7 @@ def _write(tokenizer: bytes):
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text", SEGMENT_BYTES):
-                ids, lengths = _encoders[name].encode(rows.column("text"))
+                ids, lengths = _encoders[name].with_ends(rows.column("text"))
                 known, scaled, blocks, checks = range_coder.encode(ids)
                 yield pa.RecordBatch.from_pylist(
                     [

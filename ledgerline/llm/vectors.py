@@ -100,7 +100,7 @@ def _grouped(near: np.ndarray) -> np.ndarray:
     for i in range(len(near)):
         if left[i]:
             reached = np.zeros(len(near), bool)
-            reached[i] = edge = True
+            reached[i] = True
             edge = reached.copy()
             while edge.any():
                 found = near[edge].any(0) & left & ~reached
