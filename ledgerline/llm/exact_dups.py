@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.membership import likely
 from ledgerline.llm.store import saved
 from ledgerline.llm.words import slices, text_bytes
 
@@ -129,7 +130,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     `documents` needs `doc_id` (integers that identify the rows) and `text`;
     other columns are ignored and a null text counts as empty. Of equal texts,
     the one with the most characters stays, then the one with the smallest
-    doc_id; rows that share a doc_id stay or go together. Returns one row per
+    doc_id; rows that share a doc_id stay or go together, and rows without one
+    are all kept. Returns one row per
     document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` (of the
     text without white space).
     """
@@ -147,16 +149,17 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     suspects = saved(suspects.distinct(), "suspects")
 
     plain = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\f\r", "")
-    same = texts.join(suspects, texts["doc_id"].eqNullSafe(suspects["doc_id"])).select(
-        "digest", plain.alias("plain"), texts["doc_id"], F.length(F.coalesce("text", F.lit(""))).alias("n_chars")
+    same = likely(texts, suspects).join(suspects, "doc_id").select(
+        "digest", plain.alias("plain"), "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars")
     )
-    first = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))
+    first = F.min(F.struct(-F.col("n_chars"), "doc_id"))
     groups = same.where(F.unhex(F.sha2("plain", 256)) == F.col("digest")).groupBy("digest", "plain")
     groups = groups.agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     groups = saved(groups.drop("plain"), "groups")
 
     out = rows.join(groups, "digest", "left")
-    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    alone = F.col("group_size").isNull() | F.col("doc_id").isNull()
+    keep = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return out.select(
         "doc_id",
         keep.alias("keep_id"),

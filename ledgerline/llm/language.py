@@ -102,12 +102,13 @@ def learn(labelled: DataFrame, learn_from: int = LEARN_FROM) -> dict:
     return {"langs": langs, "table": table, "errors": np.array([x * x for x in filled])}
 
 
-def _predict(model: dict):
+def _predict(model: dict, carried: list[str]):
     langs, table, errors = model["langs"], model["table"], model["errors"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BLOCK):
+                silent = pc.invert(part.column("_lettered"))
                 grams, offsets = _grams(part.column("text"))
                 first, second = _slots(grams)
                 masks = table[first] & table[second]
@@ -116,29 +117,23 @@ def _predict(model: dict):
                 hits = [np.add.reduceat(((masks >> masks.dtype.type(i)) & masks.dtype.type(1)).astype(np.int64), offsets[:-1]) for i in range(len(langs))]
                 shares = ((np.stack(hits, 1) / sizes[:, None] - errors) / (1 - errors)).clip(0, 1)
                 best = shares.argmax(1)
-                silent = pc.is_null(part.column("text"))
                 names = pa.array(np.array(langs, object)[best], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pc.if_else(silent, UNKNOWN, names),
-                        pc.if_else(silent, 0.0, pa.array(shares.max(1))),
-                    ],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                guess = [pc.if_else(silent, UNKNOWN, names), pc.if_else(silent, 0.0, pa.array(shares.max(1)))]
+                yield pa.RecordBatch.from_arrays([*(part.column(x) for x in carried), *guess], [*carried, "lang_pred", "score"])
 
     return run
 
 
-def predict(documents: DataFrame, model: dict) -> DataFrame:
-    """The language of every document: `doc_id`, `lang_pred` and `score`, the share of its n-grams the language has.
+def predict(documents: DataFrame, model: dict, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The language of every document: `lang_pred` and `score`, the share of its n-grams the language has.
 
-    `documents` needs `doc_id` and `text`. The language is `und`, with score 0,
-    where the text is null or has no letter, and everywhere if nothing was learned.
+    `documents` needs `text` and the columns to be `carried` into the result. The
+    language is `und`, with score 0, where the text is null or has no letter, and
+    everywhere if nothing was learned.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model["langs"]:
-        return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    texts = documents.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(_predict(model), f"doc_id {kind}, lang_pred string, score double")
+        return documents.select(*carried, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    texts = documents.select(*dict.fromkeys([*carried, "text"])).withColumn("_lettered", lettered)
+    kinds = [f"`{x}` {documents.schema[x].dataType.simpleString()}" for x in carried]
+    return texts.mapInArrow(_predict(model, list(carried)), ", ".join([*kinds, "lang_pred string", "score double"]))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
+from ledgerline.llm.membership import likely
 from ledgerline.llm.store import saved
 from ledgerline.llm.words import mixed, shingle_sets, slices
 
@@ -174,7 +175,7 @@ def _similar(least: int):
 def confirmed(pairs: DataFrame, documents: DataFrame, least: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of `least` percent or more."""
     sides = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b")
-    texts = documents.select("doc_id", "text").join(sides, "doc_id").select("a", "b", "text")
+    texts = likely(documents.select("doc_id", "text"), sides).join(sides, "doc_id").select("a", "b", "text")
     return texts.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_similar(least), "a long, b long")
 
 

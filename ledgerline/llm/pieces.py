@@ -222,7 +222,7 @@ _VARIANT = pa.struct([("behind", pa.float64()), ("edits", pa.list_(_EDIT))])
 _ENCODED = "ids array<int>, variants array<struct<behind: double, edits: array<struct<at: int, count: int, ids: array<int>>>>>"
 
 
-def _encode(model: bytes, count: int):
+def _encode(model: bytes, count: int, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
         for batch in batches:
@@ -243,27 +243,32 @@ def _encode(model: bytes, count: int):
                         own.append({"behind": late, "edits": edits})
                     variants.append(own)
                 ids = pa.ListArray.from_arrays(pa.array(x["upto"].astype(np.int32)), pa.array(x["ids"].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(variants, pa.list_(_VARIANT))], ["doc_id", "ids", "variants"])
+                columns = {"doc_id": part.column("doc_id"), "ids": ids, "variants": pa.array(variants, pa.list_(_VARIANT))}
+                if check:
+                    columns["decodes"] = pc.equal(_texts(lattice, ids), pc.fill_null(part.column("text"), ""))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
+def _texts(lattice: PieceLattice, lists: pa.Array) -> pa.Array:
+    """Decode lists of ids; null lists give null."""
+    sizes = np.array([len(x) for x in lattice.text])
+    raw, starts = np.frombuffer(b"".join(lattice.text), np.uint8), np.cumsum(sizes) - sizes
+    ids = lists.flatten().to_numpy()
+    upto = np.concatenate([[0], np.cumsum(sizes[ids])])
+    data = raw[np.repeat(starts[ids] - upto[:-1], sizes[ids]) + np.arange(upto[-1])].tobytes()
+    ends = upto[np.cumsum(lists.value_lengths().fill_null(0).to_numpy())].tolist()
+    texts = [data[a + 1 : b].decode(errors="replace") for a, b in zip([0, *ends], ends)]
+    return pc.if_else(pc.is_null(lists), None, pa.array(texts, pa.string()))
+
+
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _lattice(model).text
-        sizes = np.array([len(x) for x in names])
-        raw, starts = np.frombuffer(b"".join(names), np.uint8), np.cumsum(sizes) - sizes
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                lists = part.column("ids")
-                ids = lists.flatten().to_numpy()
-                upto = np.concatenate([[0], np.cumsum(sizes[ids])])
-                data = raw[np.repeat(starts[ids] - upto[:-1], sizes[ids]) + np.arange(upto[-1])].tobytes()
-                ends = upto[np.cumsum(lists.value_lengths().fill_null(0).to_numpy())].tolist()
-                texts = [data[a + 1 : b].decode(errors="replace") for a, b in zip([0, *ends], ends)]
-                texts = pc.if_else(pc.is_null(lists), None, pa.array(texts, pa.string()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), texts], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _texts(_lattice(model), part.column("ids"))], ["doc_id", "text"])
 
     return run
 
@@ -273,16 +278,18 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(documents: DataFrame, model_file: str, count: int = 3) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str, count: int = 3, check: bool = False) -> DataFrame:
     """Encode every text: `doc_id`, `ids` of the best segmentation, and `variants`, the next `count - 1` best.
 
     A variant says how far its score is `behind` the best, and its `edits`: from
     position `at`, `count` ids give way to `ids`. Blanks become part of the words
     they precede and one is put before each text, as the format has it. Signs
-    without a piece become bytes. Null and empty texts have no ids.
+    without a piece become bytes. Null and empty texts have no ids. With `check`,
+    `decodes` tells whether decoding the ids gives the text back.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(_encode(_model(model_file), count), f"doc_id long, {_ENCODED}")
+    kind = f"doc_id long, {_ENCODED}" + ", decodes boolean" * check
+    return texts.mapInArrow(_encode(_model(model_file), count, check), kind)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

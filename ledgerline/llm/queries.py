@@ -11,6 +11,8 @@ from ledgerline.llm.exact_dups import exact_duplicates
 from ledgerline.llm.language import learn, predict
 from ledgerline.llm.mixing import capped_targets, mix, sized
 from ledgerline.llm.near_dups import near_duplicates
+from ledgerline.llm.pieces import encode_pieces
+from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.reputation import judge_urls
 from ledgerline.llm.shards import shard_rows
 from ledgerline.llm.store import new_path
@@ -114,3 +116,25 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings at a cosine of 0.93."""
     return near_vectors(_table(spark, folder, "embeddings"), 0.93)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long passages that occur more than once."""
+    return remove_repeats(_table(spark, folder, "documents"), keep_text=False)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentation of every document into pieces, how far the next two are behind, and whether it decodes."""
+    return encoded_digest(_table(spark, folder, "documents"))
+
+
+def encoded_digest(documents: DataFrame) -> DataFrame:
+    """Encode texts with `piece_bpe_32k.model` of the folder that TOKENIZER_DIR names, decode them and compare.
+
+    Returns `doc_id`, `ids`, `n_pieces`, `behind` (of the second and third best
+    segmentation) and `decodes`, whether decoding gives the text back.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(documents, model, count=3, check=True).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("variants.behind").alias("behind"), "decodes"
+    )
