@@ -89,37 +89,21 @@ def sampled_quality_scorecard(raw: DataFrame, fraction: float = 0.05, seed: int
     )
 
 
-def approx_top_customers(
-    raw: DataFrame,
-    min_share_pct: float = 1.0,
-    sample_rows: int = 200_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Customers holding at least `min_share_pct` percent of lines with a customer, and their share.
-
-    First pass: a seeded sample of about `sample_rows` lines names candidates,
-    the customers holding at least half the threshold in the sample; there can
-    be at most 200 / min_share_pct of them, so they are broadcast safely.
-    Second pass: the candidates' lines are counted exactly over the whole
-    table through a broadcast semi-join, and only that small table is
-    shuffled. Reported shares are exact; the sample only chooses whom to count.
-    When the table has fewer than `sample_rows` lines the sample is all of it.
+def approx_top_customers(raw: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
+    """Customers holding at least `min_share_pct` percent of lines with a customer, and their estimated share.
+
+    One pass builds a frequent-items sketch of fixed size, whose counts are off by
+    less than 0.05% of all lines. Customers just under the threshold are reported
+    too, so that none above it is missed.
     """
-    lines = raw.filter(F.col("customer_id").isNotNull()).select("customer_id", "row_seq")
-    n = lines.count()
-    fraction = min(1.0, sample_rows / n) if n else 1.0
-    sample = lines.filter(seeded_uniform(seed, "row_seq") < F.lit(fraction))
-    sampled = sample.count()
-    floor = sampled * (min_share_pct / 2.0) / 100.0
-    candidates = (
-        sample.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= F.lit(floor))
-    ).select("customer_id")
-    counted = lines.join(F.broadcast(candidates), "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    share = F.lit(100.0) * F.try_divide(F.col("_rows").cast("double"), F.lit(float(n)))
-    return counted.select("customer_id", share.alias("estimated_share_pct")).filter(
-        F.col("estimated_share_pct") >= F.lit(min_share_pct)
+    least = 0.95 * min_share_pct
+    sketch = F.expr(f"approx_top_k(customer_id, {int(100 / least) + 7}, 10000)")
+    found = raw.filter(F.col("customer_id").isNotNull()).agg(sketch.alias("top"), F.count("customer_id").alias("lines"))
+    share = F.lit(100.0) * F.try_divide(F.col("x.count").cast("double"), F.col("lines").cast("double"))
+    return (
+        found.select("lines", F.explode("top").alias("x"))
+        .select(F.col("x.item").alias("customer_id"), share.alias("estimated_share_pct"))
+        .filter(F.col("estimated_share_pct") >= F.lit(least))
     )
 
 

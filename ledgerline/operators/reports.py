@@ -340,35 +340,30 @@ def customer_revenue_ranking(clean: DataFrame) -> DataFrame:
     """Every customer ranked by revenue with the cumulative share of all revenue (Pareto view).
 
     A window over all customers without a partition key would sort every
-    customer in one task. Instead the per-customer table is range-partitioned
-    on the ranking order, each range is ranked and summed locally, and each
-    range's offset (customers and revenue in all earlier ranges) comes from a
-    table with one row per range, small by construction. The ranked table is
-    checkpointed to the shared checkpoint folder (when one is configured) so the partition numbers the
-    offsets refer to are fixed even if an executor is lost.
+    customer in one task. Instead customers fall into some thousand fixed ranges
+    of revenue, from the leading bits of its whole part; each range is ranked and
+    summed by itself, and what precedes it comes from a table with one row per
+    range. The ranges depend on nothing but the revenue.
     """
-    from ledgerline.session import checkpointed
-
     order = [F.col("_revenue").desc(), F.col("customer_id").asc()]
-    per_customer = revenue_by(clean, "customer_id").select("customer_id", "_revenue")
-    ranged = per_customer.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    whole = F.abs(F.col("_revenue")).cast("long") + 1
+    bits = F.length(F.bin(whole))
+    leading = F.expr("cast(substring(rpad(bin(cast(abs(_revenue) as bigint) + 1), 64, '0'), 2, 6) as string)")
+    part = F.signum(F.col("_revenue").cast("double")).cast("int") * (bits * 64 + F.conv(leading, 2, 10).cast("int"))
+    ranged = revenue_by(clean, "customer_id").select("customer_id", "_revenue", part.alias("_part"))
     local_w = Window.partitionBy("_part").orderBy(*order)
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = checkpointed(
-        ranged.select(
-            "customer_id",
-            "_revenue",
-            "_part",
-            F.row_number().over(local_w).alias("_local_rank"),
-            F.sum("_revenue").over(running).alias("_local_cum"),
-        )
+    running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "customer_id",
+        "_revenue",
+        "_part",
+        F.row_number().over(local_w).alias("_local_rank"),
+        F.sum("_revenue").over(running).alias("_local_cum"),
     )
     per_part = local.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_revenue").alias("_part_revenue")
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),

@@ -27,7 +27,7 @@ STATUSES = ("Completed", "Pending", "Cancelled")
 CUSTOMER_COUNT = 50
 FIRST_DAY = "2024-01-01"
 DAYS_IN_YEAR = 366  # 2024 is a leap year
-MAX_DISCOUNT = 0.30
+DISCOUNT_STEPS = 31  # 0.00, 0.01 ... 0.30
 PRICE_JITTER = 0.10
 
 # Default defect rates and the bad values they write.
@@ -82,7 +82,7 @@ def generate_orders(spark: SparkSession, prices: DataFrame, n: int = 500, seed:
         _choice(seed, "region", REGIONS).alias("region"),
         (_pick_index(_draw(seed, "quantity"), 10) + F.lit(1)).alias("quantity"),
         (F.lit(1.0 - PRICE_JITTER) + F.lit(2 * PRICE_JITTER) * _draw(seed, "price_jitter")).alias("_jitter"),
-        F.bround(_draw(seed, "discount") * F.lit(MAX_DISCOUNT), 2).alias("discount"),
+        F.bround(_pick_index(_draw(seed, "discount"), DISCOUNT_STEPS) / F.lit(100.0), 2).alias("discount"),
         _choice(seed, "status", STATUSES).alias("status"),
     )
     return drawn.join(bounded_broadcast(catalogue), "_product_index").select(

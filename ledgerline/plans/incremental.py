@@ -1,98 +1,58 @@
 """Keeping the clean order table current, one landing day at a time.
 
 The persisted table holds, for every duplicate key, the complete and valid
-line with the smallest row_seq seen so far. Merging is therefore a
-commutative "keep the smaller row_seq" upsert, which is what makes the job
-safe to restart: re-applying a batch that was already merged changes nothing.
-
-A batch is one calendar day of `ingested_at`. A run merges every landed day
-not yet committed: a daily scheduled run merges exactly one day, and a run
-that catches up after an outage merges the pending days in one upsert pass,
-which gives the same table as merging them one after another because the
-merge keeps the smaller row_seq whatever the order, and then commits each of
-those days. Spark's cost per pass is then paid once per run, not once per day.
-
-Layout under the state folder:
-
-- `table/_bucket=<b>/`: the clean table, hash-partitioned by duplicate key
-  into a fixed number of buckets; a merge rewrites only the buckets its keys
-  fall in (see sources.upsert).
-- `staging/<first day>_to_<last day>/`: the merged buckets of one run,
-  written completely before they replace the table's buckets, so a stop
-  while buckets are being replaced is repaired by re-applying that copy.
-- `commits/<day>`: an empty marker per merged day. A restart skips every
-  committed day and resumes with the next one.
+line with the smallest row_seq seen so far. Each calendar day of `ingested_at`
+is a batch with its own rows and commit marker (see `sources.upsert`), so the
+table can be read as of every day. A run that catches up writes all pending
+days in one job and then commits them in order; a stop in between leaves the
+committed days whole, and the next run goes on with the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, ingest
 from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY
-from ledgerline.sources.sinks import output_path, read_table
+from ledgerline.sources.sinks import output_path
 from ledgerline.sources.tables import read_order_feed
-from ledgerline.sources.upsert import DEFAULT_BUCKETS, commits, path_exists, upsert_smallest
+from ledgerline.sources.upsert import SmallestTable, qualified
 
 
-def feed_state_name(folder: str) -> str:
+def feed_state_name(spark: SparkSession, folder: str) -> str:
     """A state folder name tied to one landed feed, so two feeds never share merge state."""
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return hashlib.sha1(qualified(spark, folder).encode()).hexdigest()[:16]
 
 
-def incremental_clean_merge(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    per_day: bool = False,
-) -> DataFrame:
-    """Merge every landing day not yet committed into the persisted clean table.
+def clean_table(spark: SparkSession, folder: str, target: str | None = None) -> SmallestTable:
+    """The persisted clean table of a landed feed; `read` takes a batch number to look back."""
+    state = target or output_path(spark, "incremental_clean", feed_state_name(spark, folder))
+    schema = cleaning.keep_valid(ingest.typed_raw(read_order_feed(spark, folder))).select(*CLEAN_COLUMNS).schema
+    return SmallestTable(spark, state, schema, tuple(DUP_KEY), "row_seq")
 
-    Lines are filtered exactly as cleaning filters (complete, positive
-    quantity and price) before they are merged. Committed days are skipped,
-    so a stopped run resumes where it left off and a rerun changes nothing.
-    Returns the table as of the last committed day.
 
-    With `per_day`, pending days are merged and committed one at a time, so
-    the persisted table after every day equals a full clean run over the lines
-    landed up to that day; each day then costs a Spark pass of its own.
+def incremental_clean_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge every landing day not yet committed into the persisted clean table.
+
+    Lines are filtered exactly as cleaning filters (complete, positive quantity
+    and price) before they are merged. A rerun changes nothing. Returns the table
+    as of the last committed day. Lines without a landing time come first.
     """
-    state = target or output_path(spark, "incremental_clean", feed_state_name(folder))
-    raw = ingest.typed_raw(read_order_feed(spark, folder)).withColumn("_day", F.to_date("ingested_at"))
-    done = commits(spark, state)
+    table = clean_table(spark, folder, target)
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    day = F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd"), F.lit("0000-00-00"))
+    done = table.commits()
     # Landing days are calendar values, so this list stays small at any data size.
-    days = [
-        r._day.isoformat()
-        for r in raw.select("_day").distinct().orderBy("_day").collect()
-        if r._day.isoformat() not in done
-    ]
+    days = sorted(x["day"] for x in raw.select(day.alias("day")).distinct().collect())
+    days = [x for x in days if x not in done]
     if days:
-        survivors = cleaning.keep_valid(cleaning.drop_incomplete(raw))
-        groups = [[d] for d in days] if per_day else [days]
-        for group in groups:
-            _merge_days(spark, state, survivors, group, buckets)
-    if not path_exists(spark, f"{state}/table"):
-        return cleaning.clean_sales(raw.drop("_day"))
-    return read_table(spark, f"{state}/table").select(*CLEAN_COLUMNS)
-
-
-def _merge_days(spark: SparkSession, state: str, survivors: DataFrame, days: list[str], buckets: int) -> None:
-    """Upsert the surviving lines of the given landing days and commit each of those days."""
-    pending = survivors.filter(F.col("_day").isin([dt.date.fromisoformat(d) for d in days]))
-    upsert_smallest(
-        spark,
-        state,
-        pending.select(*CLEAN_COLUMNS),
-        DUP_KEY,
-        "row_seq",
-        1,
-        f"{days[0]}_to_{days[-1]}",
-        buckets,
-        also_commit=tuple(days),
-    )
+        landed = raw
+        if days[0] != "0000-00-00":
+            landed = raw.filter(F.col("ingested_at") >= F.lit(dt.datetime.fromisoformat(days[0])).cast("timestamp_ntz"))
+        survivors = cleaning.keep_valid(cleaning.drop_incomplete(landed)).withColumn("_batch", day)
+        table.upsert_all(survivors.filter(F.col("_batch").isin(days)), days)
+    return table.read()

@@ -268,19 +268,14 @@ def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
 # --- Synthetic test input --------------------------------------------------------
 
 
-def _feed_size(spark: SparkSession, folder: str) -> int:
-    """Number of stored feed lines; generated tables are sized like the real feed."""
-    return read_order_feed(spark, folder).count()
-
-
 def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Synthetic orders priced from the catalogue, as many as the landed feed holds."""
-    return synthetic.generate_orders(spark, read_price_list(spark, folder), n=_feed_size(spark, folder))
+    """Synthetic orders priced from the catalogue, 500 of them."""
+    return synthetic.generate_orders(spark, read_price_list(spark, folder))
 
 
 def generate_dirty_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Synthetic orders with controlled defects, as many as the landed feed holds."""
-    return synthetic.generate_dirty_orders(spark, read_price_list(spark, folder), n=_feed_size(spark, folder))
+    """Synthetic orders with controlled defects, 500 of them."""
+    return synthetic.generate_dirty_orders(spark, read_price_list(spark, folder))
 
 
 def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:

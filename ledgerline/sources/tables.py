@@ -1,8 +1,8 @@
 """Readers for the landed order tables.
 
 Every reader takes the folder holding the tables and reads one Parquet
-dataset per table with a declared schema. Before reading, the file footer's
-schema is checked: a required column that is absent or of another type fails
+dataset per table with a declared schema. Before reading, every file's footer
+is checked: a required column that is absent or of another type fails
 the run, because a Parquet read with a user schema would otherwise fill the
 missing column with nulls and report every line as defective.
 """
@@ -10,6 +10,7 @@ missing column with nulls and report every line as defective.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,6 +22,10 @@ from ledgerline.schema import (
 )
 
 
+#: Files whose footers executors read at a time.
+FOOTERS_AT_A_TIME = 32
+
+
 class SchemaMismatch(ValueError):
     """A landed table does not carry a declared column with its declared type."""
 
@@ -47,8 +52,14 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at `path` with `schema`, after checking the stored schema agrees."""
-    check_schema(spark.read.parquet(path).schema, schema, what)
+    """Read Parquet at `path` with `schema`, after checking that the footer of every file agrees."""
+    stored = spark.read.parquet(path)
+    files = stored.inputFiles()
+    check_schema(stored.schema, schema, what)
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+            for file, found in zip(files, pool.map(lambda x: spark.read.parquet(x).schema, files)):
+                check_schema(found, schema, f"{what} ({file})")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -1,29 +1,34 @@
-"""A keyed "keep the k smallest" upsert into a bucketed Parquet table.
-
-Used by the incremental clean-table merge and by the streaming jobs from
-`foreachBatch`: each batch's rows are merged into a persisted table that
-keeps, per key, the k rows with the smallest ordering value seen so far. Because that merge gives the same table
-whatever order rows arrive in, a replayed micro-batch changes nothing; a
-commit marker per batch id also lets a replay skip the work entirely.
-
-The table is hash-partitioned by key into buckets and a batch rewrites only
-the buckets its keys fall in (dynamic partition overwrite), so a batch costs
-in proportion to the buckets it touches. The merged buckets are first written
-to a staging folder; if a run stops while buckets are being replaced, the
-replay re-applies that finished copy.
+"""A keyed table that keeps the k smallest rows per key, built from batches that are never changed.
+
+Every batch writes its own rows to its own folder and is then committed by an
+empty marker. Readers take the committed folders only and keep the k smallest
+rows per key, so a stop at any point loses nothing and a batch costs in
+proportion to its own rows. After `COMPACT_AFTER` batches the table so far is
+also written as one folder, and readers start from that; the batches stay, so the
+table can be read as of any of them.
+
+Layout under the state folder:
+
+- `data/<run>/_batch=<name>/`: the rows of each batch that one write produced.
+- `commits/<number>~<name>~<run>`: a marker per committed batch, numbered in
+  order; the run is `-` for a batch without rows.
+- `compacted/<number>~<run>` and `data/<run>/`: the table after batch <number>.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 16
+COMPACT_AFTER = 16
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -32,13 +37,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path in its own file system, the same from any working directory."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
 
-def is_committed(spark: SparkSession, state: str, name: str) -> bool:
-    return path_exists(spark, f"{state}/commits/{name}")
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(x for x in names if not x.startswith("."))
 
 
 def keep_smallest(df: DataFrame, keys, order_col: str, k: int) -> DataFrame:
@@ -47,58 +60,63 @@ def keep_smallest(df: DataFrame, keys, order_col: str, k: int) -> DataFrame:
     return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= k).drop("_pos")
 
 
-def upsert_smallest(
-    spark: SparkSession,
-    state: str,
-    batch: DataFrame,
-    keys,
-    order_col: str,
-    k: int,
-    commit_name: str,
-    buckets: int = DEFAULT_BUCKETS,
-    also_commit: tuple[str, ...] = (),
-) -> bool:
-    """Merge `batch` into `state`/table keeping the k smallest rows per key; False if already committed.
-
-    `also_commit` names further markers written with the batch's own, for a
-    batch that covers several units of input (for example several days).
-    """
-    if is_committed(spark, state, commit_name):
-        return False
-    table_path = f"{state}/table"
-    staging = f"{state}/staging/{commit_name}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        columns = batch.columns
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(buckets)).cast("int")
-        incoming = batch.withColumn("_bucket", bucket)
-        if path_exists(spark, table_path):
-            current = spark.read.schema(incoming.schema).parquet(table_path)
-            touched = current.join(F.broadcast(incoming.select("_bucket").distinct()), "_bucket", "left_semi")
-            candidates = touched.select(*columns, "_bucket").unionByName(incoming)
-        else:
-            candidates = incoming
-        keep_smallest(candidates, keys, order_col, k).write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table_path)
-    )
-    for name in also_commit:
-        touch(spark, f"{state}/commits/{name}")
-    touch(spark, f"{state}/commits/{commit_name}")
-    return True
-
-
-def commits(spark: SparkSession, state: str) -> set[str]:
-    """Names of the committed batches."""
-    fs, p = _fs(spark, f"{state}/commits")
-    if not fs.exists(p):
-        return set()
-    names = (s.getPath().getName() for s in fs.listStatus(p))
-    return {n for n in names if not n.startswith((".", "_"))}
-
-
-def read_upserted(spark: SparkSession, state: str, columns) -> DataFrame:
-    return spark.read.parquet(f"{state}/table").select(*columns)
+@dataclass(frozen=True)
+class SmallestTable:
+    """The k smallest rows per key of everything committed under `state`."""
+
+    spark: SparkSession
+    state: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    order_col: str
+    k: int = 1
+
+    def commits(self) -> dict[str, tuple[int, str]]:
+        """Each committed batch's number and run, by name."""
+        found = (x.split("~") for x in _names(self.spark, f"{self.state}/commits"))
+        return {name: (int(number), run) for number, name, run in found}
+
+    def upsert(self, batch: DataFrame, name: str) -> int:
+        """Add one batch and return its number; a name that is already committed changes nothing."""
+        done = self.commits()
+        if name not in done:
+            self.upsert_all(batch.withColumn("_batch", F.lit(name)), [name])
+            done = self.commits()
+        return done[name][0]
+
+    def upsert_all(self, rows: DataFrame, names: list[str]) -> None:
+        """Write several batches, told apart by the column `_batch`, in one job and commit them in the order of `names`."""
+        run = uuid.uuid4().hex
+        kept = keep_smallest(rows.select(*self.schema.names, "_batch"), ["_batch", *self.keys], self.order_col, self.k)
+        kept.write.partitionBy("_batch").parquet(f"{self.state}/data/{run}")
+        written = set(_names(self.spark, f"{self.state}/data/{run}"))
+        done = self.commits()
+        number = max((n for n, _ in done.values()), default=0)
+        for name in names:
+            if name not in done:
+                number += 1
+                _touch(self.spark, f"{self.state}/commits/{number:09d}~{name}~{run if f'_batch={name}' in written else '-'}")
+        self._compact(number)
+
+    def _compacted(self, upto: int | None) -> tuple[int, str]:
+        found = [x.split("~") for x in _names(self.spark, f"{self.state}/compacted")]
+        fitting = [(int(number), run) for number, run in found if upto is None or int(number) <= upto]
+        return max(fitting, default=(0, ""))
+
+    def _compact(self, number: int) -> None:
+        if number - self._compacted(None)[0] >= COMPACT_AFTER:
+            run = uuid.uuid4().hex
+            self.read(number).write.parquet(f"{self.state}/data/{run}")
+            _touch(self.spark, f"{self.state}/compacted/{number:09d}~{run}")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table after the last committed batch, or after batch number `upto`."""
+        base, run = self._compacted(upto)
+        paths = [f"{self.state}/data/{run}"] if run else []
+        for name, (number, own) in self.commits().items():
+            if own != "-" and number > base and (upto is None or number <= upto):
+                paths.append(f"{self.state}/data/{own}/_batch={name}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if run and len(paths) == 1 else keep_smallest(rows, self.keys, self.order_col, self.k)

@@ -2,62 +2,108 @@
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
-from fixtures import EDGE_ROWS, feed
+from fixtures import EDGE_ROWS, feed, feed_rows
 from ledgerline.operators import cleaning, ingest
 from ledgerline.plans import incremental
-from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY
-from ledgerline.sources.tables import read_order_feed
-from ledgerline.sources.upsert import read_upserted, upsert_smallest
+from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY, ORDER_FEED_SCHEMA
+from ledgerline.sources import upsert
+from ledgerline.sources.tables import SchemaMismatch, read_order_feed
 
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_day_by_day_states(spark, tmp_path):
-    # Land the hand-built lines in reverse row_seq order, one line per day, so
-    # later-landing lines with smaller row_seq must replace earlier ones.
-    rows = list(reversed(EDGE_ROWS))
-    raw = ingest.typed_raw(feed(spark, rows)).withColumn("_day", F.col("row_seq"))
-    state = str(tmp_path / "state")
-    for step, r in enumerate(rows, start=1):
-        seq = r[0]
-        batch = cleaning.keep_valid(cleaning.drop_incomplete(raw.filter(F.col("_day") == seq)))
-        upsert_smallest(spark, state, batch.select(*CLEAN_COLUMNS), DUP_KEY, "row_seq", 1, f"day-{step}")
-        landed = raw.filter(F.col("_day") >= seq).drop("_day")
-        expected = cleaning.clean_sales(landed)
-        if expected.count():
-            assert _same(read_upserted(spark, state, CLEAN_COLUMNS), expected)
-    assert sorted(r.row_seq for r in read_upserted(spark, state, ["row_seq"]).collect()) == [1, 3, 7, 13]
+def _land(spark, folder, days):
+    """Made-up lines landing over some days of March 2025, later days carrying smaller row_seq values."""
+    rows = feed_rows(list(reversed(EDGE_ROWS)))
+    landed = []
+    for i, r in enumerate(rows):
+        day = 1 + i % 4
+        if day in days:
+            landed.append(r[:10] + (r[10].replace(year=2025, month=3, day=day),) + r[11:])
+    spark.createDataFrame(landed, ORDER_FEED_SCHEMA).write.mode("append").parquet(os.path.join(folder, "order_feed.parquet"))
+
+
+def _clean(spark, folder):
+    return cleaning.clean_sales(ingest.typed_raw(read_order_feed(spark, folder)))
+
+
+def test_batches_keep_the_smallest_and_can_be_read_back(spark, tmp_path, monkeypatch):
+    # One line per batch in reverse row_seq order, so later batches replace earlier lines.
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 3)
+    raw = ingest.typed_raw(feed(spark, EDGE_ROWS))
+    survivors = cleaning.keep_valid(cleaning.drop_incomplete(raw)).select(*CLEAN_COLUMNS)
+    table = upsert.SmallestTable(spark, str(tmp_path / "state"), survivors.schema, tuple(DUP_KEY), "row_seq")
+    sequence = [r[0] for r in reversed(EDGE_ROWS)]
+    for seq in sequence:
+        table.upsert(survivors.filter(survivors.row_seq == seq), f"line-{seq}")
+    for number in range(0, len(sequence) + 1, 4):
+        landed = raw.filter(raw.row_seq.isin(sequence[:number])) if number else raw.limit(0)
+        assert _same(table.read(number), cleaning.clean_sales(landed))
+    assert sorted(r.row_seq for r in table.read().collect()) == [1, 3, 7, 13]
 
 
 def test_whole_feed_and_rerun(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     state = str(tmp_path / "inc")
     first = incremental.incremental_clean_merge(spark, folder, state)
-    expected = cleaning.clean_sales(ingest.typed_raw(read_order_feed(spark, folder)))
+    expected = _clean(spark, folder)
     assert _same(first, expected)
-    again = incremental.incremental_clean_merge(spark, folder, state)
-    assert _same(again, expected)
+    assert _same(incremental.incremental_clean_merge(spark, folder, state), expected)
 
 
-def test_per_day_mode_commits_each_day(spark, tmp_path):
-    from fixtures import feed_rows
-    from ledgerline.schema import ORDER_FEED_SCHEMA
+def test_every_day_is_a_batch(spark, tmp_path):
+    folder, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _land(spark, folder, {1, 2, 3, 4})
+    assert _same(incremental.incremental_clean_merge(spark, folder, state), _clean(spark, folder))
+    table = incremental.clean_table(spark, folder, state)
+    assert sorted(table.commits()) == ["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-04"]
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    for day, (number, _) in table.commits().items():
+        assert _same(table.read(number), cleaning.clean_sales(raw.filter(raw.ingested_at < f"{day} 23:59:59")))
 
-    # Made-up lines landing over four days, later days carrying smaller row_seq values.
-    rows = feed_rows(list(reversed(EDGE_ROWS)))
-    landed = []
-    for i, r in enumerate(rows):
-        day = 1 + i % 4
-        landed.append(r[:10] + (r[10].replace(year=2025, month=3, day=day),) + r[11:])
-    folder = tmp_path / "feed"
-    spark.createDataFrame(landed, ORDER_FEED_SCHEMA).write.parquet(str(folder / "order_feed.parquet"))
-    state = str(tmp_path / "state")
-    table = incremental.incremental_clean_merge(spark, str(folder), state, per_day=True)
-    expected = cleaning.clean_sales(ingest.typed_raw(read_order_feed(spark, str(folder))))
-    assert _same(table, expected)
-    commits = sorted(c for c in os.listdir(os.path.join(state, "commits")) if not c.startswith("."))
-    assert [c for c in commits if "_to_" not in c] == ["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-04"]
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_a_stop_at_any_commit_loses_nothing(spark, tmp_path, monkeypatch, writes):
+    folder, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _land(spark, folder, {1, 2, 3})
+    touch, left = upsert._touch, [writes]
+
+    def stopping(*args):
+        if not left[0]:
+            raise InterruptedError
+        left[0] -= 1
+        touch(*args)
+
+    monkeypatch.setattr(upsert, "_touch", stopping)
+    if writes < 3:
+        with pytest.raises(InterruptedError):
+            incremental.incremental_clean_merge(spark, folder, state)
+    monkeypatch.setattr(upsert, "_touch", touch)
+    _land(spark, folder, {4})
+    assert _same(incremental.incremental_clean_merge(spark, folder, state), _clean(spark, folder))
+
+
+def test_no_surviving_line_gives_no_rows(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    rows = [r[:6] + (-1,) + r[7:] for r in feed_rows(EDGE_ROWS)]
+    spark.createDataFrame(rows, ORDER_FEED_SCHEMA).write.parquet(f"{folder}/order_feed.parquet")
+    assert incremental.incremental_clean_merge(spark, folder, str(tmp_path / "state")).count() == 0
+
+
+@pytest.mark.parametrize("names", [("a", "b"), ("b", "a")])
+def test_a_file_without_a_column_fails_the_read(spark, tmp_path, names):
+    rows = spark.createDataFrame(feed_rows(EDGE_ROWS), ORDER_FEED_SCHEMA).coalesce(1)
+    folder = tmp_path / "order_feed.parquet"
+    rows.write.parquet(str(folder / names[0]))
+    rows.drop("region").write.parquet(str(folder / names[1]))
+    flat = tmp_path / "flat" / "order_feed.parquet"
+    flat.mkdir(parents=True)
+    for name in names:
+        part = next((folder / name).glob("*.parquet"))
+        (flat / f"{name}.parquet").write_bytes(part.read_bytes())
+    with pytest.raises(SchemaMismatch, match="region: absent"):
+        read_order_feed(spark, str(tmp_path / "flat"))
