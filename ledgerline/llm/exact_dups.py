@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.membership import likely
+from ledgerline.llm.membership import join_groups, likely
 from ledgerline.llm.store import saved
 from ledgerline.llm.words import slices, text_bytes
 
@@ -157,7 +157,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     groups = groups.agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     groups = saved(groups.drop("plain"), "groups")
 
-    out = rows.join(groups, "digest", "left")
+    out = join_groups(rows, groups, ["digest"], "group_size", "left")
     alone = F.col("group_size").isNull() | F.col("doc_id").isNull()
     keep = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return out.select(

@@ -1,7 +1,8 @@
-"""A filter of fixed size that tells which rows may have a partner in a join.
+"""Joins that stay even when one key has a large share of the rows, and move no text in vain.
 
-It spares a join from moving long texts that it would drop. A row that has no
-partner may pass, so the join still decides; none that has one is lost.
+`marked`, `likely` and `without` use a filter of fixed size that tells which rows
+may have a partner. A row that has none may pass, so the join still decides; no
+row that has one is lost.
 """
 
 from __future__ import annotations
@@ -34,3 +35,15 @@ def without(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
     split = marked(rows, keys, key)
     close = split.where("may_match").join(keys.select(key), key, "left_anti")
     return split.where("not may_match").unionByName(close).select(*rows.columns)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner") -> DataFrame:
+    """Join rows to their groups, where the column `size` of `groups` tells how many rows each has.
+
+    Groups with more than a thousandth of all rows, a thousand at most, are
+    broadcast; the others are shuffled, and none of them fills a task.
+    """
+    total = rows.count()
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    others = rows.join(large.select(*keys), keys, "left_anti").join(groups.where(F.col(size) * 1000 <= total), keys, how)
+    return rows.join(large, keys).unionByName(others)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.membership import likely
+from ledgerline.llm.membership import join_groups, likely
 from ledgerline.llm.store import saved
 from ledgerline.llm.words import mixed, shingle_sets, slices
 
@@ -192,7 +192,7 @@ def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = saved(texts.mapInArrow(_sign, _SIGNED), "signatures")
     same = ["set_a", "set_b", "n_shingles"]
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
+    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     classes = saved(classes, "classes")
     firsts = classes.select(F.col("class_id").alias("doc_id"))
     firsts = saved(signed.join(firsts, "doc_id").withColumn("group", F.col("doc_id")), "firsts")
@@ -211,8 +211,8 @@ def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
         if not more.isEmpty():
             groups = components(links.unionByName(more))
     groups = groups.withColumnRenamed("node", "class_id")
-    named = saved(classes.join(groups, "class_id", "left").select(*same, F.coalesce("component", "class_id").alias("component_id")), "named")
-    out = signed.select("doc_id", *same).join(named, same, "left")
+    named = saved(classes.join(groups, "class_id", "left").select(*same, "copies", F.coalesce("component", "class_id").alias("component_id")), "named")
+    out = join_groups(signed.select("doc_id", *same), named, same, "copies", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

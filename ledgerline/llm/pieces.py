@@ -194,7 +194,7 @@ class PieceLattice(RememberedPieces):
         out: list = [(0.0, ())]
         for word in words:
             if (word, count) not in self.found:
-                if len(self.found) > 200_000:
+                if len(self.found) > 50_000:
                     self.found.clear()
                 self.found[word, count] = self.nbest(word, count)
             own = self.found[word, count]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from ledgerline.llm.words import BLOCK, mixed, powers, text_bytes
 
 #: Different pieces that a worker remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.membership import likely, marked
+from ledgerline.llm.membership import join_groups, likely, marked
 from ledgerline.llm.store import saved
 from ledgerline.llm.suffixes import CORE, LONG, Hashes, anchors, pieces
 from ledgerline.llm.words import slices, text_bytes
@@ -169,8 +169,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     one = [F.min_by(x, "doc_id").alias(x) for x in ("first", "last")]
     classes = saved(hits.groupBy("suffix", "around").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), *one), "classes")
-    whole = classes.where("copies > 1").select("suffix", "around")
-    known = hits.join(whole, ["suffix", "around"]).select("doc_id", "first", "last")
+    whole = classes.where("copies > 1").select("suffix", "around", "copies")
+    known = join_groups(hits, whole, ["suffix", "around"], "copies").select("doc_id", "first", "last")
     mixed_ = saved(classes.groupBy("suffix").agg(F.count("*").alias("classes")).where("classes > 1"), "mixed")
     parts = F.ceil(F.col("classes") / GROUP_ROWS).cast("int").alias("parts")
     chosen = classes.join(mixed_, "suffix").select("doc_id", F.struct("suffix", "first", "last", parts).alias("x"))
