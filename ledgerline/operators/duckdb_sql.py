@@ -474,3 +474,48 @@ tiles AS (
     UNION ALL SELECT 13, 'Top Region', top_region FROM kpis
 )
 SELECT metric, coalesce(value, '') AS value FROM tiles"""
+
+_MONTHS = "(CAST(substr({0}, 1, 4) AS BIGINT) * 12 + CAST(substr({0}, 6, 2) AS BIGINT))"
+
+PRODUCT_LAUNCH_COHORTS = f"""WITH {CLEAN_CTE}
+SELECT product, launched_on,
+       {_MONTHS.format("month")} - {_MONTHS.format("strftime(launched_on, '%Y-%m')")} AS months_since_launch,
+       CAST({_money("revenue")} AS DOUBLE) AS revenue
+FROM clean JOIN price_list USING (product)
+GROUP BY product, launched_on, month"""
+
+CUSTOMER_RETENTION_COHORTS = f"""WITH {CLEAN_CTE},
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM clean GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, {_MONTHS.format("month")} - {_MONTHS.format("cohort_month")} AS months_since_first,
+       cohort_customers, count(DISTINCT customer_id) AS active_customers,
+       100.0::DOUBLE * count(DISTINCT customer_id) / cohort_customers AS retention_pct,
+       CAST({_money("revenue")} AS DOUBLE) AS revenue
+FROM clean JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_customers"""
+
+ORDER_LINE_HISTORY = f"""WITH {RAW_CTE},
+marked AS (
+    SELECT *, row_number() OVER w AS place, (order_date, region, discount, status)
+           IS DISTINCT FROM lag((order_date, region, discount, status)) OVER w AS changed
+    FROM (SELECT DISTINCT * FROM raw)
+    WINDOW w AS (PARTITION BY order_id, customer_id, product, quantity, unit_price ORDER BY row_seq)
+)
+SELECT row_seq, order_id, order_date, customer_id, product, region, quantity, unit_price, discount, status,
+       row_number() OVER w AS version, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to,
+       lead(row_seq) OVER w IS NULL AS is_current
+FROM marked WHERE place = 1 OR changed
+WINDOW w AS (PARTITION BY order_id, customer_id, product, quantity, unit_price ORDER BY row_seq)"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {CLEAN_CTE},
+held AS (SELECT DISTINCT order_id, customer_id, product FROM clean),
+single AS (SELECT product, count(*) AS orders FROM held GROUP BY product),
+n AS (SELECT count(*) AS orders FROM (SELECT DISTINCT order_id, customer_id FROM held)),
+pairs AS (
+    SELECT x.product AS product_a, y.product AS product_b, count(*) AS orders_together
+    FROM held x JOIN held y ON x.order_id = y.order_id AND x.customer_id = y.customer_id AND x.product < y.product
+    GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(n.orders AS DOUBLE) * orders_together / (a.orders * b.orders) AS lift
+FROM pairs JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b, n"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, cleaning, display, estimates, ingest, lookups, reports, synthetic
+from ledgerline.operators import audit, cleaning, cohorts, display, estimates, ingest, lookups, reports, synthetic
 from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 
@@ -305,3 +305,22 @@ def region_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.discount_profile(clean_orders(spark, folder))
+
+
+# --- Development over time --------------------------------------------------------
+
+
+def product_launch_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.product_launch_cohorts(clean_orders(spark, folder), read_price_list(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.customer_retention_cohorts(clean_orders(spark, folder))
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.order_line_history(raw_orders(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.products_bought_together(clean_orders(spark, folder))

@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.operators import audit, cleaning, ingest, reports
 from ledgerline.schema import EXPORT_COLUMNS, RAW_COLUMNS
@@ -30,11 +29,6 @@ AUDIT_TABLES = ("quality_scorecard", "missing_profile", "rule_violations", "dupl
 SALES_TABLES = ("sales_kpis", "monthly_revenue", "top_customers", "region_performance", "product_performance")
 
 
-def _schema_of(df: DataFrame, columns) -> T.StructType:
-    by_name = {f.name: f for f in df.schema.fields}
-    return T.StructType([by_name[c] for c in columns])
-
-
 def ingest_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read the feed with its declared schema and write the typed raw table, replacing any earlier copy.
 
@@ -54,7 +48,8 @@ def export_raw(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 
 def _export_clean(clean: DataFrame, target: str) -> DataFrame:
-    exported = clean.select(*EXPORT_COLUMNS)
+    # One task per month, or several for a large one, so that no month gets a file from every task.
+    exported = clean.select(*EXPORT_COLUMNS).hint("rebalance", "month")
     write_table(exported, target, partition_by="month")
     return read_table(clean.sparkSession, target, exported.schema).select(*EXPORT_COLUMNS)
 
@@ -116,10 +111,11 @@ def export_quality_report(spark: SparkSession, folder: str, target: str | None =
 
 
 def export_sales_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the five sales report tables under their names; return their row counts as read back."""
+    """Write the clean table once and the five sales reports from it; return the reports' row counts as read back."""
     target = target or output_path(spark, "sales_report")
     raw = ingest.typed_raw(read_order_feed(spark, folder))
-    return _write_named(sales_tables(cleaning.clean_sales(raw)), target)
+    clean = write_and_read(cleaning.clean_sales(raw), f"{target}/clean_orders")
+    return _write_named(sales_tables(clean), target)
 
 
 def quarantine_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -141,8 +137,7 @@ def run_summary(spark: SparkSession, folder: str, target: str | None = None) ->
     raw = write_and_read(ingest.typed_raw(read_order_feed(spark, folder)), f"{root}/raw_orders")
     write_table(raw.select(*EXPORT_COLUMNS), f"{root}/export_raw")
     clean_written = cleaning.clean_sales(raw)
-    write_table(clean_written.select(*EXPORT_COLUMNS), f"{root}/export_clean", partition_by="month")
-    clean = read_table(spark, f"{root}/export_clean", _schema_of(clean_written, EXPORT_COLUMNS))
+    clean = _export_clean(clean_written, f"{root}/export_clean")
     reports_out = {f"quality_report/{k}": v for k, v in audit_tables(raw, clean).items()}
     reports_out.update({f"sales_report/{k}": v for k, v in sales_tables(clean).items()})
     _write_tables(reports_out, root)
