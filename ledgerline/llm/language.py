@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import BLOCK, mixed, slices, text_bytes
+from ledgerline.llm.words import mixed, slices, text_bytes
 
 UNKNOWN = "und"
 GRAM = 4
@@ -50,7 +50,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of a language hold each n-gram; n-gram 0 counts the documents."""
     total: dict[str, list] = {}
     for batch in batches:
-        for part in slices(batch, "text", BLOCK):
+        for part in slices(batch, "text"):
             grams, offsets = _grams(part.column("text"))
             for lang, low, high in zip(part.column("lang").to_pylist(), offsets[:-1], offsets[1:]):
                 total.setdefault(lang, []).append(np.append(np.unique(grams[low:high]), _U(0)))
@@ -107,7 +107,7 @@ def _predict(model: dict, carried: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", BLOCK):
+            for part in slices(batch, "text"):
                 silent = pc.invert(part.column("_lettered"))
                 grams, offsets = _grams(part.column("text"))
                 first, second = _slots(grams)

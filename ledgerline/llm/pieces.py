@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.remembered import RememberedPieces, span_hashes
-from ledgerline.llm.words import BLOCK, powers, slices
+from ledgerline.llm.words import powers, slices
 
 #: Words of up to this many bytes are segmented many at a time.
 SHORT = 48
+#: Bytes of the words segmented at a time; the lattice takes some hundred times as much.
+TOGETHER = 1 << 19
 #: How much worse than the rarest piece a single byte is.
 BYTE_PENALTY = 10.0
 
@@ -111,28 +113,32 @@ class PieceLattice(RememberedPieces):
 
     def segment(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.array([len(x) for x in pieces])
-        ids: list = [None] * len(pieces)
+        ids, counts, order = [np.zeros(0, np.uint32)], np.zeros(len(pieces), np.int64), []
         behind = np.full(len(pieces), np.inf)
         for k in np.flatnonzero(sizes > SHORT):
             found = self.nbest(pieces[k], 2)
-            ids[k] = np.array(found[0][1], np.uint32)
+            ids.append(np.array(found[0][1], np.uint32))
+            counts[k] = len(ids[-1])
+            order.append([k])
             behind[k] = found[0][0] - found[1][0] if len(found) > 1 else np.inf
         by = np.argsort(sizes, kind="stable")
         by = by[sizes[by] <= SHORT]
         at = 0
         while at < len(by):
             longest = -(-sizes[by[at]] // 4) * 4
-            few = by[at : min(at + 32768, np.searchsorted(sizes[by], longest, side="right"))]
-            found, gaps = self._viterbi([pieces[i] for i in few], longest)
-            behind[few] = gaps
-            for i, own in zip(few, found):
-                ids[i] = own
+            few = by[at : min(at + TOGETHER // longest, np.searchsorted(sizes[by], longest, side="right"))]
+            found, counts[few], behind[few] = self._viterbi([pieces[i] for i in few], longest)
+            ids.append(found)
+            order.append(few)
             at += len(few)
-        counts = np.array([len(x) for x in ids], np.int64)
-        return np.concatenate([np.zeros(0, np.uint32), *ids]), counts, behind
-
-    def _viterbi(self, words: list[bytes], longest: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The best segmentation of each word and the score it is ahead of the second, for all words at once."""
+        order = np.concatenate(order)
+        starts = np.empty(len(pieces), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        bounds = np.cumsum(counts) - counts
+        return np.concatenate(ids)[np.repeat(starts - bounds, counts) + np.arange(counts.sum())], counts, behind
+
+    def _viterbi(self, words: list[bytes], longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words' best segmentations in a row, their counts, and how far each is ahead of the second best."""
         rows = len(words)
         sizes = np.array([len(x) for x in words])
         data = np.frombuffer(b"".join(x.ljust(longest, b"\0") for x in words), np.uint8).reshape(rows, longest)
@@ -175,8 +181,7 @@ class PieceLattice(RememberedPieces):
             used.append(at > 0)
             at = at - back_size[at, each]
         table, mask = np.stack(columns[::-1], 1).astype(np.uint32), np.stack(used[::-1], 1)
-        ids = np.split(table[mask], np.cumsum(mask.sum(1))[:-1])
-        return ids, best[sizes, each] - second[sizes, each]
+        return table[mask], mask.sum(1), best[sizes, each] - second[sizes, each]
 
     @staticmethod
     def _hash_windows(windows: np.ndarray) -> np.ndarray:
@@ -226,7 +231,7 @@ def _encode(model: bytes, count: int, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
         for batch in batches:
-            for part in slices(batch, "text", 4 * BLOCK):
+            for part in slices(batch, "text"):
                 x = lattice.encode(_prefixed(part.column("text")))
                 raw, behind, variants = x["data"], lattice.notes[x["known"]], []
                 for low, high in zip(x["firsts"][:-1], x["firsts"][1:]):

@@ -131,7 +131,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
         yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts together hold about `limit` bytes (one row at least)."""
     _, offsets = text_bytes(batch.column(column))
     at = 0
