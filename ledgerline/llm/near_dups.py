@@ -2,16 +2,17 @@
 
 A document is the set of its distinct five-word shingles. Each of `ORDERS`
 signature orders sorts all documents by eight MinHash values; documents that
-share a long prefix of those values stand next to each other. Spark range-partitions
-every order, so a crowded region is split at a greater depth by itself and no
-region is gathered in one task. Neighbours that agree on the first four values
-are candidates; a wider sketch drops most false ones, and every link is
+share a long prefix of those values stand next to each other. Documents that
+agree on the first four values of an order share a bucket, and every link is
 confirmed on the full shingle sets.
 
-Candidates are confirmed in two passes: first at most three per document, which
-joins up large groups cheaply, then every remaining candidate whose two
-documents are still in different groups. A pair at the threshold is missed in
-all orders with a probability of about one in seven thousand.
+Neighbours in the sorted orders are tested first, at most three for each
+document, which joins up large groups cheaply. Then all documents of a bucket
+that are still in different groups are compared with each other, however many
+there are: crowded buckets are cut into blocks, and each pair of blocks is
+compared on its own. What these comparisons reject by the parity of the shingles
+is certainly below the threshold. A pair at the threshold shares no bucket with
+a probability of about one in seven thousand.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -32,12 +33,18 @@ ORDERS = 12
 DEPTH = 8
 NEIGHBOURS = 32
 FIRST_PASS = 3
+#: Rows in a block of a crowded bucket.
+BLOCK = 2048
+#: Candidates that a comparison holds before it passes them on.
+HELD = 1 << 19
+#: 64-bit words of shingle parities for each document.
+PARITY_WORDS = 16
 #: Sketch values (of ORDERS * DEPTH) that may differ in a candidate pair: four standard deviations above the mean at a similarity of 0.85.
 MOST_DIFFERENT = 23
 
 _U = np.uint64
 _MULTIPLIERS = mixed(np.arange(1, ORDERS * DEPTH + 1, dtype=np.uint64)) | _U(1)
-_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, orders array<long>, sketch array<long>"
+_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, orders array<long>, sketch array<long>, parity array<long>"
 
 
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
@@ -51,6 +58,16 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(out)
 
 
+def _parities(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set, which of 64 * PARITY_WORDS slots hold an odd number of its values.
+
+    Two sets differ in at least as many values as their slots do.
+    """
+    word, bit = values & _U(PARITY_WORDS - 1), _U(1) << ((values >> _U(32)) & _U(63))
+    slots = [np.bitwise_xor.reduceat(np.where(word == _U(k), bit, _U(0)), starts) for k in range(PARITY_WORDS)]
+    return np.stack(slots, 1).view(np.int64)
+
+
 def _packed(values: np.ndarray, bits: int) -> np.ndarray:
     """Join the low `bits` bits of consecutive columns into 64-bit words, the first column highest."""
     per = 64 // bits
@@ -75,11 +92,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(full) == 0:
                 minima = np.zeros((0, ORDERS * DEPTH), np.uint64)
                 sums = np.zeros((0, 2), np.uint64)
+                parities = np.zeros((0, PARITY_WORDS), np.int64)
             else:
                 own = [sets[i] for i in full]
                 minima = _minima(own)
                 values, starts = mixed(np.concatenate(own)), np.cumsum([0, *sizes[full]])[:-1]
                 sums = np.stack([np.add.reduceat(values, starts), np.add.reduceat(mixed(values), starts)], 1)
+                parities = _parities(values, starts)
             rows = np.searchsorted(full, np.arange(len(sets))).clip(max=max(len(full) - 1, 0))
             none = pa.array(sizes == 0)
 
@@ -89,66 +108,142 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return pa.compute.if_else(none, pa.nulls(len(sets), values.type), values.take(pa.array(rows)))
 
             signed = [pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64))]
-            signed += [_lists(_packed(minima, 16)), _lists(_packed(minima >> _U(16), 2))]
+            signed += [_lists(_packed(minima, 16)), _lists(_packed(minima >> _U(16), 2)), _lists(parities)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), *map(column, signed)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "orders", "sketch"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "orders", "sketch", "parity"],
             )
 
 
-def _neighbours(nearest_only: bool):
-    """Candidate pairs among rows sorted by (order_no, head, tail), streamed with the last rows kept."""
+def _compared(least: int, sketch_words: int, nearest_only: bool):
+    """Candidate pairs of different groups among rows sorted by their first column, the bucket or unit they are in.
+
+    With `nearest_only` a row meets the `NEIGHBOURS` rows before it and gives the
+    nearest; otherwise it meets all rows of its unit, which are kept across batches.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
+            if batch.num_rows == 0:
+                continue
             new = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(batch.num_columns)])
             rows = new if kept is None else np.concatenate([kept, new], 1)
-            before = rows.shape[1] - new.shape[1]
-            order, head, _, doc, group, *sketch = rows
-            found = []
-            for lag in range(1, min(NEIGHBOURS, rows.shape[1] - 1) + 1):
-                later = np.arange(max(lag, before), rows.shape[1])
-                later = later[(head[later] == head[later - lag]) & (order[later] == order[later - lag])]
-                later = later[group[later] != group[later - lag]]
-                if len(later) == 0:
-                    continue
+            same = np.arange(rows.shape[1] - new.shape[1], rows.shape[1])
+            unit, doc, group, size, *words = rows
+
+            def told(found: list[np.ndarray]) -> pa.RecordBatch:
+                later, earlier, differ = np.concatenate(found, 1)
+                if nearest_only:
+                    by = np.lexsort((differ, later))
+                    by = by[np.concatenate([[True], np.diff(later[by]) != 0])] if len(by) else by
+                    later, earlier, differ = later[by], earlier[by], differ[by]
+                low, high = np.minimum(doc[later], doc[earlier]), np.maximum(doc[later], doc[earlier])
+                return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(differ)], ["a", "b", "differ"])
+
+            found, held = [], 0
+            for lag in range(1, min(NEIGHBOURS + 1, rows.shape[1]) if nearest_only else rows.shape[1]):
+                same = same[same >= lag]
+                same = same[unit[same] == unit[same - lag]]
+                if len(same) == 0:
+                    break
+                later = same[group[same] != group[same - lag]]
+                both = size[later] + size[later - lag]
+                room = both * (100 - least) // (100 + least)
+                fits = np.abs(size[later] - size[later - lag]) <= room
+                later, room = later[fits], room[fits]
                 differ = np.zeros(len(later), np.int64)
-                for word in sketch:
+                for word in words[:sketch_words]:
                     x = (word[later] ^ word[later - lag]).view(np.uint64)
                     differ += np.bitwise_count((x | (x >> _U(1))) & _U(0x5555555555555555))
                 near = differ <= MOST_DIFFERENT
-                found.append(np.stack([later[near], later[near] - lag, differ[near]]))
-            kept = rows[:, -NEIGHBOURS:]
-            if not found:
-                continue
-            later, earlier, differ = np.concatenate(found, 1)
-            if nearest_only:
-                by = np.lexsort((differ, later))
-                by = by[np.concatenate([[True], np.diff(later[by]) != 0])] if len(by) else by
-                later, earlier, differ = later[by], earlier[by], differ[by]
-            low, high = np.minimum(doc[later], doc[earlier]), np.maximum(doc[later], doc[earlier])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(low), pa.array(high), pa.array(differ)], ["a", "b", "differ"]
-            )
+                later, room, differ = later[near], room[near], differ[near]
+                odd = np.zeros(len(later), np.int64)
+                for word in words[sketch_words:]:
+                    odd += np.bitwise_count((word[later] ^ word[later - lag]).view(np.uint64))
+                near = odd <= room
+                if near.any():
+                    found.append(np.stack([later[near], later[near] - lag, differ[near]]))
+                    held += len(found[-1][0])
+                if held > HELD and not nearest_only:
+                    yield told(found)
+                    found, held = [], 0
+            kept = rows[:, -NEIGHBOURS:] if nearest_only else rows[:, unit == unit[-1]]
+            if found:
+                yield told(found)
 
     return run
 
 
-def _candidates(signed: DataFrame, nearest_only: bool) -> DataFrame:
-    """Pairs (a, b, differ) of documents in different groups that are close in some order."""
+def _words(column: str, count: int) -> list[Column]:
+    return [F.col(column)[k].alias(f"{column}_{k}") for k in range(count)]
+
+
+def _in_buckets(signed: DataFrame, *columns: str) -> DataFrame:
+    """Each document once for every order, with its `bucket` there and the `tail` that sorts it in the bucket."""
     keys = F.posexplode(F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> struct(orders[2 * i] as head, orders[2 * i + 1] as tail))"))
-    rows = signed.select("doc_id", "group", "sketch", keys.alias("order_no", "key"))
-    rows = rows.select(
-        F.col("order_no").cast("long"), "key.head", "key.tail", "doc_id", "group",
-        *(F.col("sketch")[k].alias(f"sketch_{k}") for k in range(ORDERS * DEPTH // 32)),
-    )
-    by = ["order_no", "head", "tail", "doc_id"]
-    ordered = rows.repartitionByRange(*by).sortWithinPartitions(*by)
-    pairs = ordered.mapInArrow(_neighbours(nearest_only), "a long, b long, differ long")
+    rows = signed.select("doc_id", "group", *columns, keys.alias("order_no", "key"))
+    return rows.select(F.xxhash64("order_no", "key.head").alias("bucket"), "key.tail", "doc_id", "group", *columns)
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.min("differ").alias("differ"))
 
 
+def _neighbours(signed: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b, differ) of documents that are close in some order."""
+    by, count = ["bucket", "tail", "doc_id"], ORDERS * DEPTH // 32
+    ordered = _in_buckets(signed, "n_shingles", "sketch").repartitionByRange(*by).sortWithinPartitions(*by)
+    rows = ordered.select("bucket", "doc_id", "group", "n_shingles", *_words("sketch", count))
+    return _distinct(rows.mapInArrow(_compared(least, count, True), "a long, b long, differ long"))
+
+
+def _units(rows: DataFrame) -> DataFrame:
+    """The units in which each document is compared, so that all documents of a bucket that are in different groups meet.
+
+    `rows` has `bucket`, `doc_id` and `group`. A unit holds a bucket or two of its
+    blocks. Groups larger than a block have blocks of their own, which do not
+    meet each other; the other groups of the bucket share blocks.
+    """
+    large = F.col("rows") > BLOCK
+    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("rows"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("rows").alias("size"),
+        F.count("*").alias("groups"),
+        F.ceil(F.coalesce(F.sum(F.when(~large, F.col("rows"))), F.lit(0)) / BLOCK).alias("shared"),
+        F.collect_list(F.when(large, F.struct("group", F.ceil(F.col("rows") / BLOCK).alias("parts")))).alias("large"),
+    )
+    blocks = F.expr("""filter(concat(
+        transform(sequence(0L, shared), p -> named_struct('pure', false, 'owner', 0L, 'part', p)),
+        flatten(transform(large, x -> transform(sequence(1L, x.parts), p -> named_struct('pure', true, 'owner', x.group, 'part', p))))
+    ), x -> x.part > 0)""")
+    buckets = saved(buckets.where("groups > 1").select("bucket", "size", "shared", "large", blocks.alias("blocks")), "buckets")
+    placed = join_groups(rows, buckets, ["bucket"], "size").withColumn("parts", F.expr("get(filter(large, x -> x.group = group), 0).parts"))
+    placed = placed.withColumn("own", F.expr("""if(parts is null,
+        named_struct('pure', false, 'owner', 0L, 'part', 1 + pmod(xxhash64(group), shared)),
+        named_struct('pure', true, 'owner', group, 'part', 1 + pmod(xxhash64(doc_id), parts)))"""))
+    placed = placed.withColumn("others", F.expr("filter(blocks, x -> x <> own and not (x.pure and own.pure and x.owner = own.owner))"))
+    met = F.explode(F.expr("if(size(others) = 0, array(own), others)"))
+    placed = placed.select("bucket", "doc_id", "group", "own", met.alias("met"))
+    return placed.select(F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("unit"), "doc_id", "group")
+
+
+def _unlinked(signed: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b, differ) of documents that share a bucket, are in different groups and may be similar."""
+    units = _units(saved(_in_buckets(signed).drop("tail"), "buckets"))
+    count = ORDERS * DEPTH // 32
+    words = signed.select("doc_id", "n_shingles", *_words("sketch", count), *_words("parity", PARITY_WORDS))
+    rows = units.join(words, "doc_id").select("unit", "doc_id", "group", *words.columns[1:])
+    rows = rows.repartition("unit").sortWithinPartitions("unit")
+    return _distinct(rows.mapInArrow(_compared(least, count, False), "a long, b long, differ long"))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """The `FIRST_PASS` nearest pairs of each document with smaller ones."""
+    best = F.row_number().over(Window.partitionBy("b").orderBy("differ", F.xxhash64("a", "b")))
+    return pairs.withColumn("place", best).where(F.col("place") <= FIRST_PASS).select("a", "b")
+
+
 def _similar(least: int):
     """Keep pairs whose two texts, in consecutive rows, have the least similarity in percent."""
 
@@ -179,6 +274,13 @@ def confirmed(pairs: DataFrame, documents: DataFrame, least: int) -> DataFrame:
     return texts.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_similar(least), "a long, b long")
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents are not in one group."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+    return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
     """Group documents linked by a shingle-set similarity of `least` percent or more.
 
@@ -197,16 +299,18 @@ def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
     firsts = classes.select(F.col("class_id").alias("doc_id"))
     firsts = saved(signed.join(firsts, "doc_id").withColumn("group", F.col("doc_id")), "firsts")
 
-    best = F.row_number().over(Window.partitionBy("b").orderBy("differ", F.xxhash64("a", "b")))
-    pairs = _candidates(firsts, True).withColumn("place", best).where(F.col("place") <= FIRST_PASS)
-    pairs = saved(pairs.select("a", "b"), "pairs")
+    pairs = saved(_nearest(_neighbours(firsts, least)), "pairs")
     links = saved(confirmed(pairs, texts, least), "links")
     groups = components(links)
 
     grouped = firsts.drop("group").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
-    rest = saved(_candidates(grouped, False).join(pairs, ["a", "b"], "left_anti").select("a", "b"), "pairs")
+    grouped = saved(grouped.withColumn("group", F.coalesce("component", "doc_id")).drop("component"), "grouped")
+    rest = saved(_unlinked(grouped, least).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
+        pairs = saved(_nearest(rest), "pairs")
+        links = links.unionByName(saved(confirmed(pairs, texts, least), "links"))
+        groups = components(links)
+        rest = saved(_apart(rest.join(pairs, ["a", "b"], "left_anti"), groups), "pairs")
         more = saved(confirmed(rest, texts, least), "links")
         if not more.isEmpty():
             groups = components(links.unionByName(more))

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerline.llm import near_dups
 from ledgerline.llm.exact_dups import exact_duplicates, rice_decode, rice_encode
 from ledgerline.llm.near_dups import near_duplicates
 from ledgerline.llm.repeats import remove_repeats
@@ -58,6 +59,36 @@ def test_near_duplicates_equal_all_pairs(documents, least):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_all_edited_copies_of_one_text_are_linked(documents):
+    """Made-up texts: each copy is near the original only, and few copies stand next to it in any order."""
+    draw = random.Random(8)
+    original = [f"o{i}" for i in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 4001):
+        words = list(original)
+        for third in (5, 70, 135):
+            words[third + draw.randrange(60)] = f"new{draw.random()}"
+        rows.append((i, " ".join(words)))
+    base = _shingles(rows[0][1])
+    near = {i for i, t in rows if 100 * len(base & _shingles(t)) >= 85 * len(base | _shingles(t))}
+    assert len(near) > 3500
+    linked = {r["doc_id"] for r in near_duplicates(documents(rows), 85).where("component_id = 0").collect()}
+    assert len(near - linked) <= 4
+
+
+def test_blocks_of_a_crowded_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK", 10)
+    # Bucket 1 has two groups larger than a block and small ones, bucket 2 two large ones, bucket 3 one group only.
+    groups = {1: [100] * 35 + [200] * 12 + list(range(25)), 2: [100] * 15 + [200] * 15, 3: [5] * 30, 4: [1, 2]}
+    rows = [(b, 1000 * b + i, g) for b, own in groups.items() for i, g in enumerate(own)]
+    units = {}
+    for unit, doc, group in near_dups._units(spark.createDataFrame(rows, "bucket long, doc_id long, group long")).collect():
+        units.setdefault(unit, []).append((doc, group))
+    met = {(a, b) for own in units.values() for a, g in own for b, h in own if a < b and g != h}
+    assert met == {(a, b) for x, a, g in rows for y, b, h in rows if x == y and a < b and g != h}
+    assert max(map(len, units.values())) < 50
+
+
 def test_exact_duplicates_equal_grouping_by_text(documents):
     rows = _texts()
     groups = {}
