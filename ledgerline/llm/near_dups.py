@@ -1,6 +1,6 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures.
 
-A document is the set of its distinct five-word shingles. Each of `ORDERS`
+A document is the set of its distinct five-word shingles. Each of several
 signature orders sorts all documents by eight MinHash values; documents that
 share a long prefix of those values stand next to each other. Documents that
 agree on the first four values of an order share a bucket, and every link is
@@ -11,12 +11,14 @@ document, which joins up large groups cheaply. Then all documents of a bucket
 that are still in different groups are compared with each other, however many
 there are: crowded buckets are cut into blocks, and each pair of blocks is
 compared on its own. What these comparisons reject by the parity of the shingles
-is certainly below the threshold. A pair at the threshold shares no bucket with
-a probability of about one in seven thousand.
+is certainly below the threshold. The lower the threshold, the more orders there
+are, so that a pair at any threshold is missed with a probability of about one in
+seven thousand.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +31,13 @@ from ledgerline.llm.membership import join_groups, likely
 from ledgerline.llm.store import saved
 from ledgerline.llm.words import mixed, shingle_sets, slices
 
-ORDERS = 12
 DEPTH = 8
+#: MinHash values that documents of a bucket share.
+SHARED = 4
+#: The probabilities that a pair at the threshold shares no bucket, and that its sketches differ too much.
+NO_BUCKET, NO_SKETCH = 1 / 7000, 1e-5
+#: MinHash values in a sketch, two bits of each.
+SKETCH = 96
 NEIGHBOURS = 32
 FIRST_PASS = 3
 #: Rows in a block of a crowded bucket.
@@ -39,21 +46,35 @@ BLOCK = 2048
 HELD = 1 << 19
 #: 64-bit words of shingle parities for each document.
 PARITY_WORDS = 16
-#: Sketch values (of ORDERS * DEPTH) that may differ in a candidate pair: four standard deviations above the mean at a similarity of 0.85.
-MOST_DIFFERENT = 23
 
 _U = np.uint64
-_MULTIPLIERS = mixed(np.arange(1, ORDERS * DEPTH + 1, dtype=np.uint64)) | _U(1)
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, orders array<long>, sketch array<long>, parity array<long>"
 
 
-def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The MinHash values of each non-empty set, one row per set."""
-    out = np.empty((len(sets), len(_MULTIPLIERS)), np.uint64)
+def orders_for(least: int) -> int:
+    """How many orders a pair with a similarity of `least` percent needs to share a bucket in one of them."""
+    shared = (least / 100) ** SHARED
+    needed = math.ceil(math.log(NO_BUCKET) / math.log1p(-shared)) if shared < 1 else 1
+    return max(needed, SKETCH // DEPTH)
+
+
+def most_different(least: int) -> int:
+    """How many sketch values may differ in a pair with a similarity of `least` percent."""
+    p, beyond = 0.75 * (1 - least / 100), 1.0
+    for most in range(SKETCH):
+        beyond -= math.comb(SKETCH, most) * p**most * (1 - p) ** (SKETCH - most)
+        if beyond <= NO_SKETCH:
+            return most
+    return SKETCH
+
+
+def _minima(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """The first `count` MinHash values of each non-empty set, one row per set."""
+    out = np.empty((len(sets), count), np.uint64)
     if sets:
         values = np.concatenate(sets)
         starts = np.cumsum([0, *map(len, sets)])[:-1]
-        for k, by in enumerate(_MULTIPLIERS):
+        for k, by in enumerate(mixed(np.arange(1, count + 1, dtype=np.uint64)) | _U(1)):
             out[:, k] = np.minimum.reduceat(values * by, starts)
     return mixed(out)
 
@@ -83,36 +104,41 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1)))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            sets = list(shingle_sets(part.column("text")))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            full = np.flatnonzero(sizes)
-            if len(full) == 0:
-                minima = np.zeros((0, ORDERS * DEPTH), np.uint64)
-                sums = np.zeros((0, 2), np.uint64)
-                parities = np.zeros((0, PARITY_WORDS), np.int64)
-            else:
-                own = [sets[i] for i in full]
-                minima = _minima(own)
-                values, starts = mixed(np.concatenate(own)), np.cumsum([0, *sizes[full]])[:-1]
-                sums = np.stack([np.add.reduceat(values, starts), np.add.reduceat(mixed(values), starts)], 1)
-                parities = _parities(values, starts)
-            rows = np.searchsorted(full, np.arange(len(sets))).clip(max=max(len(full) - 1, 0))
-            none = pa.array(sizes == 0)
-
-            def column(values: pa.Array) -> pa.Array:
+def _sign(orders: int):
+    """Signatures of documents for so many orders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = list(shingle_sets(part.column("text")))
+                sizes = np.array([len(s) for s in sets], np.int64)
+                full = np.flatnonzero(sizes)
                 if len(full) == 0:
-                    return pa.nulls(len(sets), values.type)
-                return pa.compute.if_else(none, pa.nulls(len(sets), values.type), values.take(pa.array(rows)))
+                    minima = np.zeros((0, orders * DEPTH), np.uint64)
+                    sums = np.zeros((0, 2), np.uint64)
+                    parities = np.zeros((0, PARITY_WORDS), np.int64)
+                else:
+                    own = [sets[i] for i in full]
+                    minima = _minima(own, orders * DEPTH)
+                    values, starts = mixed(np.concatenate(own)), np.cumsum([0, *sizes[full]])[:-1]
+                    sums = np.stack([np.add.reduceat(values, starts), np.add.reduceat(mixed(values), starts)], 1)
+                    parities = _parities(values, starts)
+                rows = np.searchsorted(full, np.arange(len(sets))).clip(max=max(len(full) - 1, 0))
+                none = pa.array(sizes == 0)
+
+                def column(values: pa.Array) -> pa.Array:
+                    if len(full) == 0:
+                        return pa.nulls(len(sets), values.type)
+                    return pa.compute.if_else(none, pa.nulls(len(sets), values.type), values.take(pa.array(rows)))
+
+                signed = [pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64))]
+                signed += [_lists(_packed(minima, 16)), _lists(_packed(minima[:, :SKETCH] >> _U(16), 2)), _lists(parities)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sizes), *map(column, signed)],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "orders", "sketch", "parity"],
+                )
 
-            signed = [pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64))]
-            signed += [_lists(_packed(minima, 16)), _lists(_packed(minima >> _U(16), 2)), _lists(parities)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), *map(column, signed)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "orders", "sketch", "parity"],
-            )
+    return run
 
 
 def _compared(least: int, sketch_words: int, nearest_only: bool):
@@ -121,6 +147,7 @@ def _compared(least: int, sketch_words: int, nearest_only: bool):
     With `nearest_only` a row meets the `NEIGHBOURS` rows before it and gives the
     nearest; otherwise it meets all rows of its unit, which are kept across batches.
     """
+    most = most_different(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -156,7 +183,7 @@ def _compared(least: int, sketch_words: int, nearest_only: bool):
                 for word in words[:sketch_words]:
                     x = (word[later] ^ word[later - lag]).view(np.uint64)
                     differ += np.bitwise_count((x | (x >> _U(1))) & _U(0x5555555555555555))
-                near = differ <= MOST_DIFFERENT
+                near = differ <= most
                 later, room, differ = later[near], room[near], differ[near]
                 odd = np.zeros(len(later), np.int64)
                 for word in words[sketch_words:]:
@@ -181,7 +208,7 @@ def _words(column: str, count: int) -> list[Column]:
 
 def _in_buckets(signed: DataFrame, *columns: str) -> DataFrame:
     """Each document once for every order, with its `bucket` there and the `tail` that sorts it in the bucket."""
-    keys = F.posexplode(F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> struct(orders[2 * i] as head, orders[2 * i + 1] as tail))"))
+    keys = F.posexplode(F.expr("transform(sequence(0, size(orders) div 2 - 1), i -> struct(orders[2 * i] as head, orders[2 * i + 1] as tail))"))
     rows = signed.select("doc_id", "group", *columns, keys.alias("order_no", "key"))
     return rows.select(F.xxhash64("order_no", "key.head").alias("bucket"), "key.tail", "doc_id", "group", *columns)
 
@@ -192,7 +219,7 @@ def _distinct(pairs: DataFrame) -> DataFrame:
 
 def _neighbours(signed: DataFrame, least: int) -> DataFrame:
     """Pairs (a, b, differ) of documents that are close in some order."""
-    by, count = ["bucket", "tail", "doc_id"], ORDERS * DEPTH // 32
+    by, count = ["bucket", "tail", "doc_id"], SKETCH // 32
     ordered = _in_buckets(signed, "n_shingles", "sketch").repartitionByRange(*by).sortWithinPartitions(*by)
     rows = ordered.select("bucket", "doc_id", "group", "n_shingles", *_words("sketch", count))
     return _distinct(rows.mapInArrow(_compared(least, count, True), "a long, b long, differ long"))
@@ -231,7 +258,7 @@ def _units(rows: DataFrame) -> DataFrame:
 def _unlinked(signed: DataFrame, least: int) -> DataFrame:
     """Pairs (a, b, differ) of documents that share a bucket, are in different groups and may be similar."""
     units = _units(saved(_in_buckets(signed).drop("tail"), "buckets"))
-    count = ORDERS * DEPTH // 32
+    count = SKETCH // 32
     words = signed.select("doc_id", "n_shingles", *_words("sketch", count), *_words("parity", PARITY_WORDS))
     rows = units.join(words, "doc_id").select("unit", "doc_id", "group", *words.columns[1:])
     rows = rows.repartition("unit").sortWithinPartitions("unit")
@@ -292,7 +319,7 @@ def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
     come back as they are, kept and in no component.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = saved(texts.mapInArrow(_sign, _SIGNED), "signatures")
+    signed = saved(texts.mapInArrow(_sign(orders_for(least)), _SIGNED), "signatures")
     same = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     classes = saved(classes, "classes")

@@ -76,6 +76,17 @@ def test_all_edited_copies_of_one_text_are_linked(documents):
     assert len(near - linked) <= 4
 
 
+def test_pairs_at_a_low_threshold_are_found(documents):
+    draw, rows = random.Random(9), []
+    for i in range(0, 600, 2):
+        start = draw.choices(WORDS, k=151)
+        rows += [(i + k, " ".join(start + [f"n{draw.random()}" for _ in range(49)])) for k in (0, 1)]
+    a, b = _shingles(rows[0][1]), _shingles(rows[1][1])
+    assert 100 * len(a & b) == 60 * len(a | b)
+    got = near_duplicates(documents(rows), 60).where("not kept").collect()
+    assert len(got) >= 299 and all(r["component_id"] == r["doc_id"] - 1 for r in got)
+
+
 def test_blocks_of_a_crowded_bucket_meet(spark, monkeypatch):
     monkeypatch.setattr(near_dups, "BLOCK", 10)
     # Bucket 1 has two groups larger than a block and small ones, bucket 2 two large ones, bucket 3 one group only.
