@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_dups import exact_duplicates
-from ledgerline.llm.language import UNKNOWN, learn, predict
+from ledgerline.llm.language import LEAST_SCORE, UNKNOWN, learn, predict
 from ledgerline.llm.membership import without
 from ledgerline.llm.near_dups import near_duplicates
 from ledgerline.llm.queries import encoded_digest, weighted_mix
@@ -18,9 +18,16 @@ from ledgerline.llm.store import saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those that are null or hold no letter."""
-    known = predict(docs, learn(docs), tuple(docs.columns))
-    return known.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Keep the documents in a language that the labelled ones teach.
+
+    Dropped are those without a letter and those that score less than `LEAST_SCORE`
+    in every language. If no labelled text teaches anything, only a letter counts.
+    """
+    model = learn(docs)
+    if not model["table"].any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = predict(docs, model, tuple(docs.columns))
+    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ LEARN_FROM = 2000
 LEAST_SHARE, LEAST_OF_OTHERS = 0.02, 0.2
 #: N-grams kept for each language, the most frequent first.
 MOST_GRAMS = 20_000
+#: A text with a lower score is in none of the learned languages. Held-out documents score 0.5 or more, sentences in other languages 0.25 or less.
+LEAST_SCORE = 0.35
 
 _U = np.uint64
 _LETTERS = np.full(256, 0x20, np.uint64)
