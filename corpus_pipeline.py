@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_dups import exact_duplicates
+from ledgerline.llm.identity import identified
 from ledgerline.llm.language import LEAST_SCORE, UNKNOWN, learn, predict
 from ledgerline.llm.membership import without
 from ledgerline.llm.near_dups import near_duplicates
@@ -22,7 +23,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Dropped are those without a letter and those that score less than `LEAST_SCORE`
     in every language. If no labelled text teaches anything, only a letter counts.
+    Repeated rows become one first, and rows without a doc_id get a key, which all
+    later stages rely on.
     """
+    docs = saved(identified(docs), "identified")
     model = learn(docs)
     if not model["table"].any():
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -272,7 +272,7 @@ def _nearest(pairs: DataFrame) -> DataFrame:
 
 
 def _similar(least: int):
-    """Keep pairs whose two texts, in consecutive rows, have the least similarity in percent."""
+    """Keep pairs whose two texts, in consecutive rows, have the least similarity in percent. Repeated rows count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -280,14 +280,14 @@ def _similar(least: int):
             for part in slices(batch, "text"):
                 a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
                 out = []
-                for pair, own in zip(zip(a, b), shingle_sets(part.column("text"))):
-                    if last is not None and last[0] == pair:
-                        shared = len(np.intersect1d(last[1], own, assume_unique=True))
-                        if 100 * shared >= least * (len(own) + len(last[1]) - shared):
+                for pair, doc, own in zip(zip(a, b), part.column("doc_id").to_pylist(), shingle_sets(part.column("text"))):
+                    if last is None or last[0] != pair:
+                        last = (pair, doc, own)
+                    elif last[1] != doc:
+                        shared = len(np.intersect1d(last[2], own, assume_unique=True))
+                        if 100 * shared >= least * (len(own) + len(last[2]) - shared):
                             out.append(pair)
-                        last = None
-                    else:
-                        last = (pair, own)
+                        last = (pair, doc, own)
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -297,8 +297,8 @@ def _similar(least: int):
 def confirmed(pairs: DataFrame, documents: DataFrame, least: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of `least` percent or more."""
     sides = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b")
-    texts = likely(documents.select("doc_id", "text"), sides).join(sides, "doc_id").select("a", "b", "text")
-    return texts.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_similar(least), "a long, b long")
+    texts = likely(documents.select("doc_id", "text"), sides).join(sides, "doc_id").select("a", "b", "doc_id", "text")
+    return texts.repartition("a", "b").sortWithinPartitions("a", "b", "doc_id").mapInArrow(_similar(least), "a long, b long")
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
