@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_dups import exact_duplicates
+from ledgerline.llm.filter_audit import audit_orders
 from ledgerline.llm.language import learn, predict
 from ledgerline.llm.mixing import capped_targets, mix, sized
 from ledgerline.llm.near_dups import near_duplicates
 from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.reputation import judge_urls
+from ledgerline.llm.search import ranked_search
 from ledgerline.llm.shards import shard_rows
 from ledgerline.llm.store import new_path
+from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.vectors import near_vectors
 
@@ -138,3 +141,18 @@ def encoded_digest(documents: DataFrame) -> DataFrame:
     return encode_pieces(documents, model, count=3, check=True).select(
         "doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("variants.behind").alias("behind"), "decodes"
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document under `piece_bpe_32k.model` of the folder that TOKENIZER_DIR names."""
+    return count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of every language, in each order."""
+    return audit_orders(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find those that hold its text."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

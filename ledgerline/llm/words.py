@@ -69,9 +69,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and for each text the index of its first word (with a final total)."""
-    spaces = _SPACE[data]
+    spaces = (values == 0)[data]
     first = ~spaces
     first[1:] &= spaces[:-1]
     inner = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -80,17 +80,21 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and for each text the index of its first word."""
+def word_hashes(texts: pa.Array, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and for each text the index of its first word.
+
+    `values` has a number for every byte: equal ones count as the same sign, and
+    those with 0 stand between words.
+    """
     data, offsets = text_bytes(texts)
-    starts, firsts = word_starts(data, offsets)
+    starts, firsts = word_starts(data, offsets, values)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
         low = starts[at]
         stop = max(at + 1, int(np.searchsorted(starts, low + BLOCK)))
         high = starts[stop] if stop < len(starts) else len(data)
-        terms = _VALUES[data[low:high]]
+        terms = values[data[low:high]]
         terms *= powers(_BASE, high - low)[: high - low]
         inside = starts[at:stop] - low
         sums = np.add.reduceat(terms, inside)
