@@ -174,7 +174,9 @@ def _one_pass(documents: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
     similar = reduced.where("size(terms) > 0").repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
     found = similar.mapInArrow(_searched(queries, weights, total, length, k), "query long, doc_id long, score long")
-    return found.join(numbered, "query").select(F.col("item").alias("item_id"), "doc_id", "score")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(numbered, "query").select(F.col("item").alias("item_id"), "rank", "doc_id", "score")
 
 
 def ranked_search(documents: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
@@ -197,5 +199,4 @@ def ranked_search(documents: DataFrame, items: DataFrame, k: int = 50) -> DataFr
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
         part = _one_pass(documents, some.select("item_id", "text"), k)
         found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
+    return found
