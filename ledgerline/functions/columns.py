@@ -11,9 +11,13 @@ is cast to DOUBLE only at the end.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.functions.rules import INVALID_RULES
 from ledgerline.schema import REQUIRED
 
 # Exact types used for money arithmetic.
@@ -47,10 +51,8 @@ def is_missing(cols=REQUIRED) -> Column:
 
 
 def is_invalid() -> Column:
-    """quantity <= 0 or unit_price < 0; an unknown operand does not break a rule."""
-    q = F.coalesce(F.col("quantity") <= 0, F.lit(False))
-    p = F.coalesce(F.col("unit_price") < 0, F.lit(False))
-    return q | p
+    """True when a line breaks any validity rule; an unknown operand does not break a rule."""
+    return reduce(or_, (F.coalesce(rule.predicate(), F.lit(False)) for rule in INVALID_RULES))
 
 
 def is_valid_for_sale() -> Column:

@@ -72,28 +72,26 @@ def quality_flags(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     The first row of a key group is the one with the smallest row_seq; of
     identical copies sharing that row_seq exactly one counts as first.
 
-    Plan: stored rows are first counted per distinct line (rows sharing a
-    row_seq are identical), a map-side-combined aggregate, so a line
-    delivered many times becomes one row with a count. The first row_seq of
-    each key comes from that reduced table, and the first of each order_id from
-    the per-key table (a key group never spans two order ids). Lines and firsts
-    then meet by row_seq, one row per side, and each line is expanded back to
-    its copies: one copy takes the line's own flags, the others are duplicates.
+    Plan: the smallest row_seq of each key comes from a map-side-combined
+    aggregate, that of each order_id from the per-key table (a key group never
+    spans two order ids). The stored rows and these firsts are stacked and
+    aggregated once by row_seq, so the lines are shuffled once and joined with
+    nothing. Rows sharing a row_seq are identical, so a line delivered many
+    times becomes one row with a count. Each line is then expanded back to its
+    copies: one copy takes the line's own flags, the others are duplicates.
     """
-    lines = raw.groupBy(
-        "row_seq",
-        *keys,
-        is_missing().alias("is_missing"),
-        is_invalid().alias("is_invalid"),
-    ).agg(F.count(F.lit(1)).alias("_copies"))
-    key_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("row_seq"))
+    key_first = raw.groupBy(*keys).agg(F.min("row_seq").alias("row_seq"))
     order_first = key_first.groupBy("order_id").agg(F.min("row_seq").alias("row_seq"))
-    firsts = key_first.select("row_seq", F.lit(True).alias("_first_on_key")).join(
-        order_first.select("row_seq", F.lit(True).alias("_first_on_order")), "row_seq", "left"
+    no = F.lit(False)
+    stacked = (
+        raw.select("row_seq", is_missing().alias("is_missing"), is_invalid().alias("is_invalid"), F.lit(1).alias("_n"), no.alias("_on_key"), no.alias("_on_order"))
+        .unionByName(key_first.select("row_seq", no.alias("is_missing"), no.alias("is_invalid"), F.lit(0).alias("_n"), F.lit(True).alias("_on_key"), no.alias("_on_order")))
+        .unionByName(order_first.select("row_seq", no.alias("is_missing"), no.alias("is_invalid"), F.lit(0).alias("_n"), no.alias("_on_key"), F.lit(True).alias("_on_order")))
+    )
+    joined = stacked.groupBy("row_seq").agg(
+        F.sum("_n").alias("_copies"), *(F.bool_or(x).alias(x) for x in ("is_missing", "is_invalid", "_on_key", "_on_order"))
     )
-    joined = lines.select("row_seq", "is_missing", "is_invalid", "_copies").join(firsts, "row_seq", "left")
-    on_key = F.coalesce(F.col("_first_on_key"), F.lit(False))
-    on_order = F.coalesce(F.col("_first_on_order"), F.lit(False))
+    on_key, on_order = F.col("_on_key"), F.col("_on_order")
     variants = F.array(
         F.struct(
             (~on_key).alias("is_duplicate"),
@@ -132,14 +130,9 @@ def quality_scorecard(raw: DataFrame, keys=DUP_KEY, threshold: float = PASS_THRE
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce(F.sum("_invalid"), F.lit(0)).cast("bigint").alias("invalid_rows"),
-        F.count(F.lit(1)).alias("_distinct_keys"),
-    )
-    return scorecard_from_counts(
-        totals.withColumn(
-            "duplicate_rows", (F.col("total_records") - F.col("_distinct_keys")).cast("bigint")
-        ),
-        threshold,
+        F.count(F.lit(1)).alias("distinct_keys"),
     )
+    return scorecard_from_totals(totals, threshold)
 
 
 def scorecard_from_counts(counts: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
@@ -159,23 +152,29 @@ def scorecard_from_counts(counts: DataFrame, threshold: float = PASS_THRESHOLD)
     )
 
 
-def missing_profile(raw: DataFrame, checks=MISSING_CHECKS) -> DataFrame:
-    """Null count and share per required column, with severity, impact, action and status."""
-    counts = raw.agg(
+def profile_counts(raw: DataFrame, checks=MISSING_CHECKS, rules=INVALID_RULES) -> DataFrame:
+    """One row from one scan: the total, rows missing each required column and rows breaking each rule."""
+    missing = [price_missing(c.column) if c.column == "unit_price" else F.col(c.column).isNull() for c in checks]
+    return raw.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[
-            F.count_if(price_missing(c.column) if c.column == "unit_price" else F.col(c.column).isNull()).alias(
-                f"_n{i}"
-            )
-            for i, c in enumerate(checks)
-        ],
+        *[F.count_if(x).alias(f"_missing{i}") for i, x in enumerate(missing)],
+        *[F.count_if(F.coalesce(r.predicate(), F.lit(False))).alias(f"_broken{i}") for i, r in enumerate(rules)],
     )
+
+
+def missing_profile(raw: DataFrame, checks=MISSING_CHECKS) -> DataFrame:
+    """Null count and share per required column, with severity, impact, action and status."""
+    return missing_profile_from_counts(profile_counts(raw, checks, ()), checks)
+
+
+def missing_profile_from_counts(counts: DataFrame, checks=MISSING_CHECKS) -> DataFrame:
+    """The missing-value profile of a row of `profile_counts`."""
     rows = catalogue_rows(
         counts,
         [
             {
                 "column_name": c.column,
-                "missing_count": F.col(f"_n{i}"),
+                "missing_count": F.col(f"_missing{i}"),
                 "severity": c.severity,
                 "impact": c.impact,
                 "action": c.action,
@@ -196,14 +195,15 @@ def missing_profile(raw: DataFrame, checks=MISSING_CHECKS) -> DataFrame:
 
 def rule_violations(raw: DataFrame, rules=INVALID_RULES) -> DataFrame:
     """Rows breaking each validity rule; a row breaking several counts under each."""
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.coalesce(r.predicate(), F.lit(False))).alias(f"_n{i}") for i, r in enumerate(rules)],
-    )
+    return rule_violations_from_counts(profile_counts(raw, (), rules), rules)
+
+
+def rule_violations_from_counts(counts: DataFrame, rules=INVALID_RULES) -> DataFrame:
+    """The violation report of a row of `profile_counts`."""
     rows = catalogue_rows(
         counts,
         [
-            {"rule": r.name, "violation_count": F.col(f"_n{i}"), "severity": r.severity, "action": r.action}
+            {"rule": r.name, "violation_count": F.col(f"_broken{i}"), "severity": r.severity, "action": r.action}
             for i, r in enumerate(rules)
         ],
     )
@@ -216,26 +216,36 @@ def rule_violations(raw: DataFrame, rules=INVALID_RULES) -> DataFrame:
     )
 
 
-def duplicate_counts(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
-    """One row: total rows, distinct duplicate keys and distinct order ids.
+def key_totals(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
+    """One row: total, missing and invalid rows, distinct duplicate keys and distinct order ids.
 
     Distinct order ids are counted from the per-key table, which is already
     reduced, instead of shuffling the raw rows a second time.
     """
-    per_key = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    per_order = per_key.groupBy("order_id").agg(
-        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_keys")
+    counts = ("_rows", "_missing", "_invalid")
+    per_order = _key_counts(raw, keys).groupBy("order_id").agg(
+        *[F.sum(c).alias(c) for c in counts], F.count(F.lit(1)).alias("_keys")
     )
+    sums = zip((*counts, "_keys"), ("total_records", "missing_rows", "invalid_rows", "distinct_keys"))
     return per_order.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_records"),
-        F.coalesce(F.sum("_keys"), F.lit(0)).cast("bigint").alias("distinct_keys"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for c, name in sums],
         F.count(F.lit(1)).alias("distinct_order_ids"),
     )
 
 
+def scorecard_from_totals(totals: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
+    """The scorecard of a row of `key_totals`."""
+    surplus = (F.col("total_records") - F.col("distinct_keys")).cast("bigint")
+    return scorecard_from_counts(totals.withColumn("duplicate_rows", surplus), threshold)
+
+
 def duplicate_report(raw: DataFrame, keys=DUP_KEY, checks=DUPLICATE_CHECKS) -> DataFrame:
     """Surplus rows on the duplicate key and on order_id alone, with share, action and status."""
-    counts = duplicate_counts(raw, keys)
+    return duplicate_report_from_totals(key_totals(raw, keys), checks)
+
+
+def duplicate_report_from_totals(counts: DataFrame, checks=DUPLICATE_CHECKS) -> DataFrame:
+    """The duplicate report of a row of `key_totals`."""
     surplus = {
         "key": F.col("total_records") - F.col("distinct_keys"),
         "order_id": F.col("total_records") - F.col("distinct_order_ids"),

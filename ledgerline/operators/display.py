@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.audit import quality_scorecard
-from ledgerline.operators.reports import clean_summary, sales_kpis
+from ledgerline.operators.reports import clean_totals
 
 
 def money_text(c: Column) -> Column:
@@ -38,12 +38,9 @@ def date_range_text(first: Column, last: Column) -> Column:
 
 
 def kpi_display(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """One (metric, value) row per tile. The three one-row reports are combined as scalar subqueries."""
+    """One (metric, value) row per tile: the raw table's scorecard, as a scalar subquery, beside the clean totals."""
     card = quality_scorecard(raw)
     card_row = card.select(F.struct(*card.columns)).scalar()
-    kpis = sales_kpis(clean)
-    kpi_row = kpis.select(F.struct(*kpis.columns)).scalar()
-    summary = clean_summary(clean)
     s = F.col
     tiles = [
         ("Total Records", count_text(card_row["total_records"])),
@@ -57,10 +54,10 @@ def kpi_display(raw: DataFrame, clean: DataFrame) -> DataFrame:
         ("Total Revenue", money_text(s("total_revenue"))),
         ("Avg Order Value", money_text(s("avg_order_value"))),
         ("Date Range", date_range_text(s("first_date"), s("last_date"))),
-        ("Total Orders", grouped_count_text(kpi_row["total_orders"])),
-        ("Top Region", kpi_row["top_region"]),
+        ("Total Orders", grouped_count_text(s("clean_rows"))),
+        ("Top Region", s("top_region")),
     ]
     structs = [
         F.struct(F.lit(name).alias("metric"), F.coalesce(value, F.lit("")).alias("value")) for name, value in tiles
     ]
-    return summary.select(F.inline(F.array(*structs)))
+    return clean_totals(clean).select(F.inline(F.array(*structs)))

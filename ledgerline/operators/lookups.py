@@ -139,9 +139,10 @@ def region_backfill_from_accounts(raw: DataFrame, accounts: DataFrame) -> DataFr
     gaps = raw.filter(F.col("region").isNull()).select("row_seq", "customer_id")
     wanted = gaps.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     homes = wanted.join(accounts.select("customer_id", "home_region"), "customer_id")
-    return gaps.join(homes, "customer_id", "left").select(
-        "row_seq", "customer_id", F.col("home_region").alias("backfilled_region")
-    )
+    known = gaps.filter(F.col("customer_id").isNotNull()).join(homes, "customer_id", "left")
+    # Lines without a customer have no home to look up and would all share one key in the join.
+    nameless = gaps.filter(F.col("customer_id").isNull()).withColumn("home_region", F.lit(None).cast("string"))
+    return known.unionByName(nameless).select("row_seq", "customer_id", F.col("home_region").alias("backfilled_region"))
 
 
 def customer_backfill_from_order(raw: DataFrame) -> DataFrame:
@@ -181,7 +182,8 @@ def impute_missing_price(raw: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.median("unit_price").alias("imputed_price"))
     )
-    return gaps.join(bounded_broadcast(medians), "product", "left").select(
+    # The medians are a handful of rows; adaptive execution sees their size and broadcasts them.
+    return gaps.join(medians, "product", "left").select(
         "row_seq", "product", F.col("imputed_price").cast("double").alias("imputed_price")
     )
 

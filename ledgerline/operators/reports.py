@@ -76,6 +76,38 @@ def sales_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
+def clean_totals(clean: DataFrame) -> DataFrame:
+    """The columns of `clean_summary` and `sales_kpis` in one row, from one pass over the clean table.
+
+    Each line is added up once under its region and once under its customer, so
+    the sums, the top region and the number of customers come from one shuffle.
+    """
+    ends = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("name")) for kind, c in (("region", "region"), ("customer", "customer_id"))]
+    groups = (
+        clean.select("revenue", "order_date", F.inline(F.array(*ends)))
+        .groupBy("kind", "name")
+        .agg(money_sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines"), F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    )
+    in_region = F.col("kind") == "region"
+    totals = groups.agg(
+        F.sum(F.when(in_region, F.col("_revenue"))).alias("_revenue"),
+        F.coalesce(F.sum(F.when(in_region, F.col("_lines"))), F.lit(0)).cast("bigint").alias("clean_rows"),
+        F.count_if(~in_region & F.col("name").isNotNull()).alias("unique_customers"),
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+        F.min_by("name", F.when(in_region, F.struct((-F.col("_revenue")).alias("r"), F.col("name").alias("k")))).alias("top_region"),
+    )
+    return totals.select(
+        "clean_rows",
+        to_double(F.coalesce(F.col("_revenue"), F.lit(0))).alias("total_revenue"),
+        ratio("_revenue", "clean_rows").alias("avg_order_value"),
+        "unique_customers",
+        "first_date",
+        "last_date",
+        "top_region",
+    )
+
+
 def top_group(clean: DataFrame, by: str = "region") -> DataFrame:
     """The one group with the largest summed revenue (ties to the smallest key)."""
     per_group = revenue_by(clean, by)
@@ -181,10 +213,9 @@ def revenue_rollup_region_product(clean: DataFrame) -> DataFrame:
     Clean rows always have a region, so a null region or product marks a total.
     With no clean rows only the grand total remains, with zeros.
     """
-    rolled = clean.rollup("region", "product").agg(
-        money_sum("revenue").alias("_revenue"),
-        F.sum("quantity").alias("_units"),
-        F.count(F.lit(1)).alias("_lines"),
+    # Lines are added up per pair first, so the rollup multiplies a few groups, not lines.
+    rolled = revenue_by(clean, "region", "product", _units=F.sum("quantity")).rollup("region", "product").agg(
+        *[F.sum(c).alias(c) for c in ("_revenue", "_units", "_lines")],
         F.grouping_id().alias("_level"),
     )
     # Levels: 0 detail, 1 region subtotal, 3 grand total. The grand total is

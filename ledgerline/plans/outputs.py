@@ -83,12 +83,14 @@ def _write_named(tables: dict[str, DataFrame], root: str) -> DataFrame:
     return out
 
 
-def audit_tables(raw: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
+def audit_tables(raw: DataFrame, clean: DataFrame, root: str) -> dict[str, DataFrame]:
+    """The five audit tables. Their counts are taken once, by key and by scan, and kept under `root`."""
+    counts = _write_tables({"keys": audit.key_totals(raw), "profile": audit.profile_counts(raw)}, f"{root}/audit_counts")
     return {
-        "quality_scorecard": audit.quality_scorecard(raw),
-        "missing_profile": audit.missing_profile(raw),
-        "rule_violations": audit.rule_violations(raw),
-        "duplicate_report": audit.duplicate_report(raw),
+        "quality_scorecard": audit.scorecard_from_totals(counts["keys"]),
+        "missing_profile": audit.missing_profile_from_counts(counts["profile"]),
+        "rule_violations": audit.rule_violations_from_counts(counts["profile"]),
+        "duplicate_report": audit.duplicate_report_from_totals(counts["keys"]),
         "clean_summary": reports.clean_summary(clean),
     }
 
@@ -107,7 +109,7 @@ def export_quality_report(spark: SparkSession, folder: str, target: str | None =
     """Write the five audit tables under their names; return their row counts as read back."""
     target = target or output_path(spark, "quality_report")
     raw = ingest.typed_raw(read_order_feed(spark, folder))
-    return _write_named(audit_tables(raw, cleaning.clean_sales(raw)), target)
+    return _write_named(audit_tables(raw, cleaning.clean_sales(raw), target), target)
 
 
 def export_sales_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -138,7 +140,7 @@ def run_summary(spark: SparkSession, folder: str, target: str | None = None) ->
     write_table(raw.select(*EXPORT_COLUMNS), f"{root}/export_raw")
     clean_written = cleaning.clean_sales(raw)
     clean = _export_clean(clean_written, f"{root}/export_clean")
-    reports_out = {f"quality_report/{k}": v for k, v in audit_tables(raw, clean).items()}
+    reports_out = {f"quality_report/{k}": v for k, v in audit_tables(raw, clean, root).items()}
     reports_out.update({f"sales_report/{k}": v for k, v in sales_tables(clean).items()})
     _write_tables(reports_out, root)
     card = read_table(spark, f"{root}/quality_report/quality_scorecard")

@@ -10,9 +10,10 @@ missing column with nulls and report every line as defective.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schema import (
@@ -22,8 +23,9 @@ from ledgerline.schema import (
 )
 
 
-#: Files whose footers executors read at a time.
-FOOTERS_AT_A_TIME = 32
+#: Files whose footers one task reads, unless that would take more than `MOST_TASKS` tasks.
+FOOTERS_A_TASK = 64
+MOST_TASKS = 10_000
 
 
 class SchemaMismatch(ValueError):
@@ -51,15 +53,64 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what} does not match its declared schema: " + "; ".join(problems))
 
 
+def footer_schema(path: str) -> T.StructType | None:
+    """The columns that the footer of one Parquet file declares; None where only Spark can open the file."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+    from pyspark.sql.pandas.types import from_arrow_type
+
+    try:
+        system, name = fs.FileSystem.from_uri(path)
+    except (pa.ArrowInvalid, OSError):
+        return None
+    with system.open_input_file(name) as file:
+        columns = pq.read_metadata(file).schema.to_arrow_schema()
+    return T.StructType([T.StructField(x.name, from_arrow_type(x.type, prefer_timestamp_ntz=True)) for x in columns])
+
+
+def _footer_faults(schema: T.StructType, what: str):
+    """For batches of file names: each file's fault, an empty one where its footer could not be read."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            found = {}
+            for path in batch.column("path").to_pylist():
+                stored = footer_schema(path)
+                try:
+                    if stored is None:
+                        found[path] = ""
+                    else:
+                        check_schema(stored, schema, f"{what} ({path})")
+                except SchemaMismatch as fault:
+                    found[path] = str(fault)
+            yield pa.RecordBatch.from_arrays([pa.array(found.values(), pa.string())], ["fault"])
+
+    return run
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at `path` with `schema`, after checking that the footer of every file agrees."""
+    """Read Parquet at `path` with `schema`, after checking that the footer of every file agrees.
+
+    One job spreads the files over the executors, which read their footers. In a
+    store that only Spark can open, the files' merged schema is checked instead,
+    which notices another type but not a column that only some files lack.
+    """
     stored = spark.read.parquet(path)
-    files = stored.inputFiles()
     check_schema(stored.schema, schema, what)
+    files = stored.inputFiles()
     if len(files) > 1:
-        with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
-            for file, found in zip(files, pool.map(lambda x: spark.read.parquet(x).schema, files)):
-                check_schema(found, schema, f"{what} ({file})")
+        tasks = min(-(-len(files) // FOOTERS_A_TASK), MOST_TASKS)
+        paths = spark.createDataFrame([(x,) for x in files], "path string").repartition(tasks)
+        faults = paths.mapInArrow(_footer_faults(schema, what), "fault string")
+        # The greatest text is a real fault if there is any.
+        worst = faults.agg(F.max("fault")).first()[0]
+        if worst:
+            raise SchemaMismatch(worst)
+        if worst == "":
+            check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, what)
     return spark.read.schema(schema).parquet(path)
 
 
