@@ -4,7 +4,7 @@ Modules:
 
 - `schema`: declared schemas, required columns and the duplicate key.
 - `functions`: shared column expressions (money, months, percentages) and the audit rule catalogue.
-- `sources`: readers with schema checks, table writers, and the keyed upsert used by incremental jobs.
+- `sources`: readers with schema checks, table writers, and the per-batch partitions of incremental jobs.
 - `operators`: DataFrame-to-DataFrame steps: ingestion, audit, cleaning, reports, lookups,
   estimates, display strings and synthetic test input.
 - `plans`: jobs that read the tables from a folder and return or write results.

@@ -1,11 +1,9 @@
 """Keeping the clean order table current, one landing day at a time.
 
-The persisted table holds, for every duplicate key, the complete and valid
-line with the smallest row_seq seen so far. Each calendar day of `ingested_at`
-is a batch with its own rows and commit marker (see `sources.upsert`), so the
-table can be read as of every day. A run that catches up writes all pending
-days in one job and then commits them in order; a stop in between leaves the
-committed days whole, and the next run goes on with the others.
+The persisted table has one partition for each calendar day of `ingested_at`,
+with the complete and valid lines that landed then. The clean table is the line
+with the smallest row_seq per duplicate key over all days, so a day can be
+written again, or out of order, without changing anything else.
 """
 
 from __future__ import annotations
@@ -18,41 +16,42 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, ingest
 from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY
+from ledgerline.sources.batches import keep_smallest, replace_partitions, stored_rows
 from ledgerline.sources.sinks import output_path
 from ledgerline.sources.tables import read_order_feed
-from ledgerline.sources.upsert import SmallestTable, qualified
 
+#: The partition of lines without a landing time.
+UNDATED = dt.date(1000, 1, 1)
 
-def feed_state_name(spark: SparkSession, folder: str) -> str:
-    """A state folder name tied to one landed feed, so two feeds never share merge state."""
-    return hashlib.sha1(qualified(spark, folder).encode()).hexdigest()[:16]
 
-
-def clean_table(spark: SparkSession, folder: str, target: str | None = None) -> SmallestTable:
-    """The persisted clean table of a landed feed; `read` takes a batch number to look back."""
-    state = target or output_path(spark, "incremental_clean", feed_state_name(spark, folder))
-    schema = cleaning.keep_valid(ingest.typed_raw(read_order_feed(spark, folder))).select(*CLEAN_COLUMNS).schema
-    return SmallestTable(spark, state, schema, tuple(DUP_KEY), "row_seq")
+def merged_clean_table(spark: SparkSession, folder: str, target: str | None = None) -> str:
+    """Where the persisted table of a landed feed is; two feeds never share one."""
+    return target or output_path(spark, "incremental_clean", hashlib.sha1(folder.encode()).hexdigest()[:16])
 
 
 def incremental_clean_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge every landing day not yet committed into the persisted clean table.
+    """Merge newly landed days into the persisted clean table and return the table.
 
     Lines are filtered exactly as cleaning filters (complete, positive quantity
-    and price) before they are merged. A rerun changes nothing. Returns the table
-    as of the last committed day. Lines without a landing time come first.
+    and price), and each day keeps its first line per duplicate key. Written are
+    all days that the table lacks and the last one it has, which may have been
+    incomplete. So a rerun changes nothing, and after a stop the next run adds the
+    days that are missing.
     """
-    table = clean_table(spark, folder, target)
+    path = merged_clean_table(spark, folder, target)
     raw = ingest.typed_raw(read_order_feed(spark, folder))
-    day = F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd"), F.lit("0000-00-00"))
-    done = table.commits()
-    # Landing days are calendar values, so this list stays small at any data size.
-    days = sorted(x["day"] for x in raw.select(day.alias("day")).distinct().collect())
-    days = [x for x in days if x not in done]
-    if days:
-        landed = raw
-        if days[0] != "0000-00-00":
-            landed = raw.filter(F.col("ingested_at") >= F.lit(dt.datetime.fromisoformat(days[0])).cast("timestamp_ntz"))
-        survivors = cleaning.keep_valid(cleaning.drop_incomplete(landed)).withColumn("_batch", day)
-        table.upsert_all(survivors.filter(F.col("_batch").isin(days)), days)
-    return table.read()
+    day = F.coalesce(F.to_date("ingested_at"), F.lit(UNDATED))
+    survivors = cleaning.keep_valid(cleaning.drop_incomplete(raw)).withColumn("landing_day", day)
+    schema = survivors.select(*CLEAN_COLUMNS, "landing_day").schema
+
+    # Landing days are calendar values, so these lists stay small at any data size.
+    done = sorted(x[0] for x in stored_rows(spark, path, schema).select("landing_day").distinct().collect())
+    landed = [x[0] for x in raw.select(day).distinct().collect()]
+    pending = sorted(set(landed) - set(done[:-1]))
+    if pending:
+        if pending[0] != UNDATED:
+            first = F.lit(dt.datetime.combine(pending[0], dt.time())).cast("timestamp_ntz")
+            survivors = survivors.filter(F.col("ingested_at") >= first)
+        new = survivors.filter(F.col("landing_day").isin(pending)).select(*CLEAN_COLUMNS, "landing_day")
+        replace_partitions(keep_smallest(new, ["landing_day", *DUP_KEY], "row_seq"), path, "landing_day")
+    return keep_smallest(stored_rows(spark, path, schema), DUP_KEY, "row_seq").select(*CLEAN_COLUMNS)

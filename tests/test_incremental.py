@@ -1,14 +1,14 @@
 """The incrementally merged clean table always equals a full clean run over the lines landed so far."""
 
 import os
+import shutil
 
 import pytest
 
-from fixtures import EDGE_ROWS, feed, feed_rows
+from fixtures import EDGE_ROWS, feed_rows
 from ledgerline.operators import cleaning, ingest
 from ledgerline.plans import incremental
-from ledgerline.schema import CLEAN_COLUMNS, DUP_KEY, ORDER_FEED_SCHEMA
-from ledgerline.sources import upsert
+from ledgerline.schema import ORDER_FEED_SCHEMA
 from ledgerline.sources.tables import SchemaMismatch, read_order_feed
 
 
@@ -31,21 +31,6 @@ def _clean(spark, folder):
     return cleaning.clean_sales(ingest.typed_raw(read_order_feed(spark, folder)))
 
 
-def test_batches_keep_the_smallest_and_can_be_read_back(spark, tmp_path, monkeypatch):
-    # One line per batch in reverse row_seq order, so later batches replace earlier lines.
-    monkeypatch.setattr(upsert, "COMPACT_AFTER", 3)
-    raw = ingest.typed_raw(feed(spark, EDGE_ROWS))
-    survivors = cleaning.keep_valid(cleaning.drop_incomplete(raw)).select(*CLEAN_COLUMNS)
-    table = upsert.SmallestTable(spark, str(tmp_path / "state"), survivors.schema, tuple(DUP_KEY), "row_seq")
-    sequence = [r[0] for r in reversed(EDGE_ROWS)]
-    for seq in sequence:
-        table.upsert(survivors.filter(survivors.row_seq == seq), f"line-{seq}")
-    for number in range(0, len(sequence) + 1, 4):
-        landed = raw.filter(raw.row_seq.isin(sequence[:number])) if number else raw.limit(0)
-        assert _same(table.read(number), cleaning.clean_sales(landed))
-    assert sorted(r.row_seq for r in table.read().collect()) == [1, 3, 7, 13]
-
-
 def test_whole_feed_and_rerun(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     state = str(tmp_path / "inc")
@@ -55,34 +40,37 @@ def test_whole_feed_and_rerun(spark, data_root, tmp_path):
     assert _same(incremental.incremental_clean_merge(spark, folder, state), expected)
 
 
-def test_every_day_is_a_batch(spark, tmp_path):
+def _stored_days(state):
+    return sorted(name.split("=")[1] for name in os.listdir(state) if name.startswith("landing_day="))
+
+
+def test_every_day_with_clean_lines_is_a_partition(spark, tmp_path):
     folder, state = str(tmp_path / "feed"), str(tmp_path / "state")
-    _land(spark, folder, {1, 2, 3, 4})
-    assert _same(incremental.incremental_clean_merge(spark, folder, state), _clean(spark, folder))
-    table = incremental.clean_table(spark, folder, state)
-    assert sorted(table.commits()) == ["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-04"]
-    raw = ingest.typed_raw(read_order_feed(spark, folder))
-    for day, (number, _) in table.commits().items():
-        assert _same(table.read(number), cleaning.clean_sales(raw.filter(raw.ingested_at < f"{day} 23:59:59")))
+    for day in (1, 2, 3, 4):
+        _land(spark, folder, {day})
+        assert _same(incremental.incremental_clean_merge(spark, folder, state), _clean(spark, folder))
+        assert _stored_days(state) == [f"2025-03-0{x}" for x in (1, 3, 4) if x <= day]
 
 
-@pytest.mark.parametrize("writes", [0, 1, 2, 3])
-def test_a_stop_at_any_commit_loses_nothing(spark, tmp_path, monkeypatch, writes):
+def test_a_day_that_goes_on_landing_is_completed(spark, tmp_path):
+    folder, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _land(spark, folder, {1, 3})
+    incremental.incremental_clean_merge(spark, folder, state)
+    # A made-up later line of the last day that is already stored.
+    line = feed_rows([(99, "Z", "2025-02-01", "C9", "Lamp", "North", 1, 5.0, 0.0, "Completed")])[0]
+    late = line[:10] + (line[10].replace(year=2025, month=3, day=3),) + line[11:]
+    spark.createDataFrame([late], ORDER_FEED_SCHEMA).write.mode("append").parquet(f"{folder}/order_feed.parquet")
+    merged = incremental.incremental_clean_merge(spark, folder, state)
+    assert _same(merged, _clean(spark, folder)) and merged.filter("row_seq = 99").count() == 1
+
+
+@pytest.mark.parametrize("lost", [1, 3])
+def test_days_that_a_stop_left_out_are_added(spark, tmp_path, lost):
     folder, state = str(tmp_path / "feed"), str(tmp_path / "state")
     _land(spark, folder, {1, 2, 3})
-    touch, left = upsert._touch, [writes]
-
-    def stopping(*args):
-        if not left[0]:
-            raise InterruptedError
-        left[0] -= 1
-        touch(*args)
-
-    monkeypatch.setattr(upsert, "_touch", stopping)
-    if writes < 3:
-        with pytest.raises(InterruptedError):
-            incremental.incremental_clean_merge(spark, folder, state)
-    monkeypatch.setattr(upsert, "_touch", touch)
+    incremental.incremental_clean_merge(spark, folder, state)
+    # A stop while days are moved into place leaves some of them out.
+    shutil.rmtree(f"{state}/landing_day=2025-03-0{lost}")
     _land(spark, folder, {4})
     assert _same(incremental.incremental_clean_merge(spark, folder, state), _clean(spark, folder))
 
@@ -107,3 +95,16 @@ def test_a_file_without_a_column_fails_the_read(spark, tmp_path, names):
         (flat / f"{name}.parquet").write_bytes(part.read_bytes())
     with pytest.raises(SchemaMismatch, match="region: absent"):
         read_order_feed(spark, str(tmp_path / "flat"))
+
+
+def test_reading_many_files_starts_a_fixed_number_of_jobs(spark, tmp_path):
+    rows = spark.createDataFrame(feed_rows(EDGE_ROWS), ORDER_FEED_SCHEMA)
+    counts = []
+    for files in (5, 60):
+        folder = tmp_path / str(files)
+        rows.unionByName(rows).repartition(files, "row_seq", "product").sample(1.0).write.option("maxRecordsPerFile", 1 if files > 5 else 100).parquet(str(folder / "order_feed.parquet"))
+        spark.sparkContext.setJobGroup(f"read-{files}", "read")
+        read_order_feed(spark, str(folder))
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"read-{files}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert counts[0] == counts[1] <= 4
