@@ -65,12 +65,13 @@ def exact_revenue(
     quantity: str | Column = "quantity",
     price: str | Column = "unit_price",
     discount: str | Column = "discount",
+    price_type: str = PRICE_DECIMAL,
 ) -> Column:
     """quantity x unit_price x (1 - discount) as an exact decimal; null when the price is missing."""
     p = nan_to_null(price)
     return (
         col(quantity).cast("decimal(10,0)")
-        * p.cast(PRICE_DECIMAL)
+        * p.cast(price_type)
         * (F.lit(1) - col(discount).cast(DISCOUNT_DECIMAL))
     )
 

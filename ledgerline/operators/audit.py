@@ -12,7 +12,7 @@ first row of each key is found the same way and matched back by `row_seq`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import (
@@ -110,13 +110,13 @@ def quality_flags(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     )
 
 
+def _counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), F.count_if(is_missing()).alias("_missing"), F.count_if(is_invalid()).alias("_invalid")]
+
+
 def _key_counts(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     """Rows, missing rows and invalid rows per value of the duplicate key."""
-    return raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(is_missing()).alias("_missing"),
-        F.count_if(is_invalid()).alias("_invalid"),
-    )
+    return raw.groupBy(*keys).agg(*_counts())
 
 
 def quality_scorecard(raw: DataFrame, keys=DUP_KEY, threshold: float = PASS_THRESHOLD) -> DataFrame:
@@ -309,6 +309,19 @@ def monthly_quality_scorecard(raw: DataFrame, keys=DUP_KEY) -> DataFrame:
     return _grouped_scorecard(counts, "month")
 
 
+def daily_scorecard(raw: DataFrame, keys=DUP_KEY, threshold: float = PASS_THRESHOLD) -> DataFrame:
+    """The scorecard of each landing day's lines alone, with its status; duplicates count only within the day."""
+    per_key = raw.withColumn("landing_day", F.to_date("ingested_at")).groupBy("landing_day", *keys).agg(*_counts())
+    per_day = per_key.groupBy("landing_day").agg(
+        F.sum("_rows").alias("total_records"),
+        F.sum("_missing").alias("missing_rows"),
+        F.sum("_invalid").alias("invalid_rows"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("duplicate_rows"),
+    )
+    passed = F.coalesce(F.col("quality_score") >= threshold, F.lit(False))
+    return _grouped_scorecard(per_day, "landing_day").withColumn("status", status_when(passed, "PASS", "FAIL"))
+
+
 def _grouped_scorecard(counts: DataFrame, by: str) -> DataFrame:
     """Scorecard columns for per-group counts (no pass/fail per group)."""
     clean = F.col("total_records") - F.col("missing_rows") - F.col("invalid_rows") - F.col("duplicate_rows")

@@ -81,3 +81,27 @@ def products_bought_together(clean: DataFrame) -> DataFrame:
     return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
     )
+
+
+def double_billed_orders(clean: DataFrame, within_days: int = 7) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer under another number, at most `within_days` later.
+
+    An order is what one customer bought under one number; orders are alike if they
+    hold the same units of the same products. Each is compared with the like order
+    before it, by date and then by its first line. Lines are added up per product
+    first, so a basket has at most one entry for each product.
+    """
+    lines = clean.groupBy("order_id", "customer_id", "product").agg(
+        F.sum("quantity").alias("units"), money_sum("revenue").alias("_revenue"), F.min("order_date").alias("_date"), F.min("row_seq").alias("_first")
+    )
+    orders = lines.groupBy("order_id", "customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("product", "units"))).alias("_basket"),
+        F.sum("_revenue").alias("_revenue"),
+        F.min("_date").alias("order_date"),
+        F.min("_first").alias("_first"),
+    )
+    alike = Window.partitionBy("customer_id", "_basket").orderBy("order_date", "_first")
+    before = orders.withColumns({f"earlier_{c}": F.lag(c).over(alike) for c in ("order_id", "order_date")})
+    return before.filter(F.date_diff("order_date", "earlier_order_date") <= within_days).select(
+        "order_id", "customer_id", "order_date", "earlier_order_id", "earlier_order_date", to_double("_revenue").alias("revenue")
+    )

@@ -519,3 +519,108 @@ pairs AS (
 SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
        CAST(n.orders AS DOUBLE) * orders_together / (a.orders * b.orders) AS lift
 FROM pairs JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b, n"""
+
+REVENUE_RESTATEMENTS = f"""WITH {RAW_CTE},
+ends AS (
+    SELECT unnest(generate_series(date_trunc('month', min(ingested_at)), date_trunc('month', max(ingested_at)), INTERVAL 1 MONTH)) AS start
+    FROM raw
+),
+landed AS (
+    SELECT e.start, r.month, r.revenue,
+           row_number() OVER (PARTITION BY e.start, order_id, customer_id, product, quantity, unit_price ORDER BY row_seq) AS rn
+    FROM ends e JOIN raw r ON r.ingested_at < e.start + INTERVAL 1 MONTH
+    WHERE NOT is_missing AND quantity > 0 AND unit_price > 0
+)
+SELECT strftime(start, '%Y-%m') AS as_of_month, month, CAST({_money("revenue")} AS DOUBLE) AS revenue, count(*) AS lines
+FROM landed WHERE rn = 1 GROUP BY ALL"""
+
+REVENUE_CHANGE_DRIVERS = f"""WITH {CLEAN_CTE},
+t AS (
+    SELECT date_trunc('month', order_date) AS start, product, CAST(sum(quantity) AS DOUBLE) AS u,
+           CAST(sum(quantity * CAST(unit_price AS DECIMAL(18,2))) AS DOUBLE) AS g, {_money("revenue")} AS r
+    FROM clean GROUP BY ALL
+),
+months AS (SELECT DISTINCT start FROM t),
+compared AS (SELECT a.start FROM months a JOIN months b ON b.start + INTERVAL 1 MONTH = a.start),
+pairs AS (
+    SELECT coalesce(n.start, b.start + INTERVAL 1 MONTH) AS start, coalesce(n.product, b.product) AS product,
+           n.u AS u1, n.g AS g1, n.r AS r1, b.u AS u0, b.g AS g0, b.r AS r0
+    FROM t n FULL JOIN t b ON b.start + INTERVAL 1 MONTH = n.start AND b.product = n.product
+),
+c AS (SELECT *, CAST(coalesce(r1, 0) - coalesce(r0, 0) AS DOUBLE) AS change, u1 IS NOT NULL AND u0 IS NOT NULL AS whole FROM pairs)
+SELECT strftime(start, '%Y-%m') AS month, product, change AS revenue_change,
+       CASE WHEN whole THEN (u1 - u0) * CAST(r0 AS DOUBLE) / u0 ELSE change END AS volume_effect,
+       CASE WHEN whole THEN (g1 - u1 * g0 / u0) * (CAST(r0 AS DOUBLE) / g0) ELSE 0.0::DOUBLE END AS price_effect,
+       CASE WHEN whole THEN CAST(r1 AS DOUBLE) - g1 * (CAST(r0 AS DOUBLE) / g0) ELSE 0.0::DOUBLE END AS discount_effect
+FROM c WHERE start IN (SELECT start FROM compared)"""
+
+DOUBLE_BILLED_ORDERS = f"""WITH {CLEAN_CTE},
+baskets AS (
+    SELECT order_id, customer_id, list({{'p': product, 'u': units}} ORDER BY product) AS basket,
+           min(d) AS order_date, min(first) AS first, sum(r) AS r
+    FROM (SELECT order_id, customer_id, product, sum(quantity) AS units, min(order_date) AS d, min(row_seq) AS first,
+                 {_money("revenue")} AS r FROM clean GROUP BY ALL)
+    GROUP BY order_id, customer_id
+),
+sequenced AS (
+    SELECT *, lag(order_id) OVER w AS earlier_order_id, lag(order_date) OVER w AS earlier_order_date
+    FROM baskets WINDOW w AS (PARTITION BY customer_id, basket ORDER BY order_date, first)
+)
+SELECT order_id, customer_id, order_date, earlier_order_id, earlier_order_date, CAST(r AS DOUBLE) AS revenue
+FROM sequenced WHERE order_date - earlier_order_date <= 7"""
+
+
+def _conformed(column: str, names: str) -> str:
+    return f"""coalesce((SELECT min(n) FROM ({names}) k WHERE lower(trim(n, ' ')) = lower(trim(r.{column}, ' '))
+              HAVING count(*) = 1), r.{column}) AS {column}"""
+
+
+CONFORM_NAMES = f"""WITH {RAW_CTE}
+SELECT row_seq, order_id, order_date, {_conformed("customer_id", "SELECT customer_id AS n FROM customer_accounts")},
+       {_conformed("product", "SELECT product AS n FROM price_list")},
+       {_conformed("region", "SELECT DISTINCT home_region AS n FROM customer_accounts WHERE home_region IS NOT NULL")},
+       quantity, unit_price, discount, status
+FROM raw r"""
+
+PUBLISH_PASSING_DAYS = f"""WITH {RAW_CTE},
+keyed AS (
+    SELECT *, CAST(ingested_at AS DATE) AS day, row_number() OVER (
+        PARTITION BY CAST(ingested_at AS DATE), order_id, customer_id, product, quantity, unit_price ORDER BY row_seq) AS copy
+    FROM raw
+),
+days AS (
+    SELECT day, count(*) AS total, count(*) - count_if(is_missing) - count_if(is_invalid) - count_if(copy > 1) AS clean
+    FROM keyed GROUP BY day
+),
+scored AS (SELECT *, {_pct("clean", "total")} AS score FROM days),
+published AS (
+    SELECT day, row_number() OVER (PARTITION BY order_id, customer_id, product, quantity, unit_price ORDER BY row_seq) AS rn
+    FROM keyed JOIN scored USING (day)
+    WHERE score >= 80 AND NOT is_missing AND quantity > 0 AND unit_price > 0
+)
+SELECT day AS landing_day, total AS total_records, CAST(clean AS BIGINT) AS clean_records, score AS quality_score,
+       CASE WHEN score >= 80 THEN 'PASS' ELSE 'FAIL' END AS status,
+       (SELECT count(*) FROM published p WHERE p.day = scored.day AND rn = 1) AS published_rows
+FROM scored"""
+
+REPAIRED_SALES = f"""WITH {RAW_CTE},
+agreed AS (
+    SELECT order_id, min(customer_id) AS one FROM raw WHERE customer_id IS NOT NULL
+    GROUP BY order_id HAVING count(DISTINCT customer_id) = 1
+),
+med AS (SELECT product, median(unit_price) AS m FROM raw WHERE unit_price > 0 GROUP BY product),
+named AS (SELECT r.*, coalesce(r.customer_id, g.one) AS who FROM raw r LEFT JOIN agreed g USING (order_id)),
+filled AS (
+    SELECT n.row_seq, n.order_id, n.order_date, who AS customer_id, n.product, coalesce(n.region, a.home_region) AS region,
+           n.quantity, coalesce(n.unit_price, med.m) AS unit_price, n.discount, n.status, n.month,
+           n.customer_id IS NULL AS customer_filled, n.region IS NULL AS region_filled, n.unit_price IS NULL AS price_filled
+    FROM named n LEFT JOIN customer_accounts a ON a.customer_id = n.who LEFT JOIN med ON med.product = n.product
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id, customer_id, product, quantity, unit_price ORDER BY row_seq) AS rn
+    FROM filled WHERE customer_id IS NOT NULL AND region IS NOT NULL AND quantity > 0 AND unit_price > 0
+)
+SELECT row_seq, order_id, order_date, customer_id, product, region, quantity, unit_price, discount, status,
+       CAST(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(18,3)) * (1 - CAST(discount AS DECIMAL(7,2))) AS DOUBLE) AS revenue,
+       month, customer_filled, region_filled, price_filled
+FROM ranked WHERE rn = 1"""

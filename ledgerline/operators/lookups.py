@@ -145,6 +145,18 @@ def region_backfill_from_accounts(raw: DataFrame, accounts: DataFrame) -> DataFr
     return known.unionByName(nameless).select("row_seq", "customer_id", F.col("home_region").alias("backfilled_region"))
 
 
+def order_customers(raw: DataFrame) -> DataFrame:
+    """Per order with a line that lacks a customer: how many customers its lines name (`_n`), and the least (`_one`)."""
+    orders = raw.filter(F.col("customer_id").isNull()).select("order_id").distinct()
+    return (
+        raw.select("order_id", "customer_id")
+        .filter(F.col("customer_id").isNotNull())
+        .join(orders, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.count_distinct("customer_id").alias("_n"), F.min("customer_id").alias("_one"))
+    )
+
+
 def customer_backfill_from_order(raw: DataFrame) -> DataFrame:
     """For each stored line without a customer, the one customer the rest of its order names.
 
@@ -152,15 +164,7 @@ def customer_backfill_from_order(raw: DataFrame) -> DataFrame:
     counted per order id over those orders' lines, then attached to the gaps.
     """
     gaps = raw.filter(F.col("customer_id").isNull()).select("row_seq", "order_id")
-    orders = gaps.select("order_id").distinct()
-    per_order = (
-        raw.select("order_id", "customer_id")
-        .filter(F.col("customer_id").isNotNull())
-        .join(orders, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.count_distinct("customer_id").alias("_n"), F.min("customer_id").alias("_one"))
-    )
-    return gaps.join(per_order, "order_id", "left").select(
+    return gaps.join(order_customers(raw), "order_id", "left").select(
         "row_seq",
         "order_id",
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("candidates"),
@@ -168,24 +172,22 @@ def customer_backfill_from_order(raw: DataFrame) -> DataFrame:
     )
 
 
-def impute_missing_price(raw: DataFrame) -> DataFrame:
-    """For each stored line without a price, the median valid price of its product.
+def median_prices(raw: DataFrame) -> DataFrame:
+    """The median valid price of each product.
 
     The exact median keeps one count per distinct price, merged on the map
     side, so memory grows with distinct prices per product, not with lines.
     With an even count it is the mean of the two middle values.
     """
+    valid = raw.filter(F.col("unit_price") > 0).filter(~price_missing())
+    return valid.groupBy("product").agg(F.median("unit_price").cast("double").alias("imputed_price"))
+
+
+def impute_missing_price(raw: DataFrame) -> DataFrame:
+    """For each stored line without a price, the median valid price of its product."""
     gaps = raw.filter(price_missing()).select("row_seq", "product")
-    medians = (
-        raw.filter(F.col("unit_price") > 0)
-        .filter(~price_missing())
-        .groupBy("product")
-        .agg(F.median("unit_price").alias("imputed_price"))
-    )
     # The medians are a handful of rows; adaptive execution sees their size and broadcasts them.
-    return gaps.join(medians, "product", "left").select(
-        "row_seq", "product", F.col("imputed_price").cast("double").alias("imputed_price")
-    )
+    return gaps.join(median_prices(raw), "product", "left").select("row_seq", "product", "imputed_price")
 
 
 def late_arrivals(feed: DataFrame, late_after_hours: int = 72) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, cleaning, cohorts, display, estimates, ingest, lookups, reports, synthetic
+from ledgerline.operators import audit, cleaning, cohorts, display, estimates, ingest, lookups, repairs, reports, restatements, synthetic
 from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 
@@ -324,3 +324,22 @@ def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.products_bought_together(clean_orders(spark, folder))
+
+
+# --- Restatements, repairs and billing ------------------------------------------
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_restatements(raw_orders(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_change_drivers(clean_orders(spark, folder))
+
+
+def double_billed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.double_billed_orders(clean_orders(spark, folder))
+
+
+def conform_names(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.conform_names(raw_orders(spark, folder), read_customer_accounts(spark, folder), read_price_list(spark, folder))

@@ -17,10 +17,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import audit, cleaning, ingest, reports
-from ledgerline.schema import EXPORT_COLUMNS, RAW_COLUMNS
+from ledgerline.functions.columns import is_missing
+from ledgerline.functions.frames import join_null_safe
+from ledgerline.operators import audit, cleaning, ingest, repairs, reports
+from ledgerline.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS
 from ledgerline.sources.sinks import output_path, read_table, write_and_read, write_table
-from ledgerline.sources.tables import read_order_feed
+from ledgerline.sources.tables import read_customer_accounts, read_order_feed
 
 # Report tables written concurrently by one run.
 WRITE_THREADS = 5
@@ -128,6 +130,43 @@ def quarantine_rows(spark: SparkSession, folder: str, target: str | None = None)
     return written.select("row_seq", "order_id", "source_file", "reason")
 
 
+def repaired_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fill gaps by the audit's remedies and write the clean table that results.
+
+    Lines that still lack a required value go to a review table, with all raw columns.
+    Both replace any earlier copy.
+    """
+    target = target or output_path(spark, "repaired_sales")
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    filled = repairs.fill_gaps(raw, read_customer_accounts(spark, folder))
+    write_table(filled.filter(is_missing()).select(*RAW_COLUMNS), f"{target}/review")
+    return write_and_read(repairs.repaired_sales(filled), f"{target}/clean_orders")
+
+
+def publish_passing_days(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Audit each landing day, publish the clean lines of those that pass and hold the others back.
+
+    The audit is written first and decides. The published table is the clean table of
+    all passing days together, so a line of a failed day never displaces a later copy.
+    Rows of failed days are written to a held-back table, with all raw columns. A
+    rerun replaces all three tables.
+    """
+    target = target or output_path(spark, "published_days")
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    days = write_and_read(audit.daily_scorecard(raw), f"{target}/audit")
+    # One row per calendar day, so this table stays small at any data size.
+    verdicts = F.broadcast(days.select("landing_day", (F.col("status") == "PASS").alias("_passed")))
+    judged = join_null_safe(raw.withColumn("landing_day", F.to_date("ingested_at")), verdicts, "landing_day")
+    write_table(judged.filter(~F.col("_passed")).select(*RAW_COLUMNS), f"{target}/held_back")
+    survivors = cleaning.keep_valid(cleaning.drop_incomplete(judged.filter("_passed")))
+    published = write_and_read(cleaning.dedupe_first(survivors).select(*CLEAN_COLUMNS, "landing_day"), f"{target}/clean_orders")
+    counts = published.groupBy("landing_day").agg(F.count(F.lit(1)).alias("_published"))
+    return join_null_safe(days, counts, "landing_day").select(
+        "landing_day", "total_records", "clean_records", "quality_score", "status",
+        F.coalesce("_published", F.lit(0)).cast("bigint").alias("published_rows"),
+    )
+
+
 def run_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole reporting run; returns raw rows, clean rows and the audit's quality score.
 
