@@ -15,7 +15,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.store import saved
@@ -109,17 +109,21 @@ def sized(documents: DataFrame) -> DataFrame:
     return saved(rows.mapInArrow(_sizes, "doc_id long, sources array<string>, size long"), "sizes")
 
 
-def mix(sizes: DataFrame, quotas: dict[str | None, float], seed: int = 0, most: int = 3) -> DataFrame:
-    """Choose documents and copies so that each source comes near its quota of words.
+def _spot(seed: int) -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
 
-    `sizes` comes from `sized`. Returns `doc_id`, `size`, `sources`, `source`
-    (whose quota the document serves, null if none) and `taken` (its words times
-    its copies, `most` at most). A given seed always chooses the same documents.
-    Sources without a quota, and documents without words, give nothing.
+
+def _bucket(spot: Column) -> Column:
+    return F.pmod(spot, F.lit(BUCKETS)).cast("int")
+
+
+def _chosen(sizes: DataFrame, quotas: dict[str | None, float], seed: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Where each document stands in the seeded order of its pattern, and the few that change sides.
+
+    Of the documents that serve one source, the first ones (`more`) get one copy more than the others.
     """
     spark = sizes.sparkSession
-    spot = F.xxhash64("doc_id", F.lit(seed))
-    rows = sizes.withColumn("spot", spot).withColumn("bucket", F.pmod("spot", F.lit(BUCKETS)).cast("int"))
+    rows = sizes.withColumn("spot", _spot(seed)).withColumn("bucket", _bucket(F.col("spot")))
     by_bucket = saved(rows.groupBy("sources", "bucket").agg(F.sum("size").alias("words")), "buckets")
     totals = [(tuple(x["sources"] or ()), x["words"]) for x in by_bucket.groupBy("sources").agg(F.sum("words").alias("words")).collect()]
     totals.sort(key=lambda x: [(s is None, s or "") for s in x[0]])
@@ -159,8 +163,48 @@ def mix(sizes: DataFrame, quotas: dict[str | None, float], seed: int = 0, most:
     candidates = candidates.where(((F.col("off") > 0) != F.col("more")) & (gain > 0))
     flips = candidates.groupBy(placed["sources"], "own").agg(F.max(F.struct(gain, "doc_id"))["doc_id"].alias("doc_id"))
     flips = flips.where("doc_id is not null").select("doc_id", F.lit(True).alias("flip"))
-    flips = saved(flips, "flips")
+    return placed, saved(flips, "flips")
+
+
+def _copies(extra: Column, most: int) -> Column:
+    """How often a document is taken, if `more` was decided for its place and `flip` for itself."""
+    more = F.coalesce(extra != F.coalesce("flip", F.lit(False)), F.lit(False)).cast("int")
+    return F.least(F.col("mine.copies") + more, F.lit(most))
+
+
+def mix(sizes: DataFrame, quotas: dict[str | None, float], seed: int = 0, most: int = 3) -> DataFrame:
+    """Choose documents and copies so that each source comes near its quota of words.
+
+    `sizes` comes from `sized`. Returns `doc_id`, `size`, `sources`, `source`
+    (whose quota the document serves, null if none) and `taken` (its words times
+    its copies, `most` at most). A given seed always chooses the same documents.
+    Sources without a quota, and documents without words, give nothing.
+    """
+    placed, flips = _chosen(sizes, quotas, seed, most)
     out = placed.join(F.broadcast(flips), "doc_id", "left")
-    extra = F.coalesce(F.col("more") != F.coalesce("flip", F.lit(False)), F.lit(False)).cast("int")
-    taken = F.coalesce(F.col("size") * F.least(F.col("mine.copies") + extra, F.lit(most)), F.lit(0)).cast("long")
+    taken = F.coalesce(F.col("size") * _copies(F.col("more"), most), F.lit(0)).cast("long")
     return out.select("doc_id", "size", "sources", F.col("mine.source").alias("source"), taken.alias("taken"))
+
+
+def repeated(documents: DataFrame, sources: Column, sizes: DataFrame, quotas: dict[str | None, float], seed: int = 0, most: int = 3) -> DataFrame:
+    """The documents that `mix` takes, each as often as it takes it, without moving any text.
+
+    The documents with one number of copies lie between two places of the seeded order.
+    These few cut-off points go to every task, where a document's own doc_id tells its
+    copies. `documents` needs doc_ids that are neither null nor repeated; `sources` is
+    the array of a document's sources, as in `sizes`.
+    """
+    placed, flips = _chosen(sizes, quotas, seed, most)
+    place = F.struct(_bucket(_spot(seed)).alias("bucket"), _spot(seed).alias("spot"), F.col("doc_id").cast("long").alias("doc_id"))
+    runs = placed.where("size > 0 and mine is not null").groupBy("sources", "mine.source", "more").agg(
+        F.first("mine").alias("mine"), F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    runs = F.broadcast(runs.select(F.struct(*runs.columns).alias("_run")))
+    changed = F.broadcast(flips.select(F.col("doc_id").alias("_changed"), "flip"))
+    own = documents.select(F.struct(*documents.columns).alias("_row"), "doc_id", sources.alias("_sources")).where(F.col("_row.text").rlike(r"[^\x20\x09-\x0D]"))
+    own = own.withColumn("_place", place)
+    here = (F.col("_sources") == F.col("_run.sources")) & F.col("_place").between(F.col("_run.first"), F.col("_run.last"))
+    found = own.join(runs, here).join(changed, F.col("doc_id") == F.col("_changed"), "left")
+    found = found.select("_row", F.col("_run.mine").alias("mine"), F.col("_run.more").alias("more"), "flip")
+    found = found.select("_row", _copies(F.col("more"), most).alias("_copies")).where("_copies > 0")
+    return found.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

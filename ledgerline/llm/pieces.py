@@ -5,6 +5,12 @@ score up to every position. A backward A* search uses these scores as exact
 estimates of what is left, so it finds complete segmentations in order of their
 score and follows no path that leads to none of them.
 
+A BPE model has no probabilities, only the order in which its pieces were merged.
+A piece's probability is taken to fall with its rank, and a segmentation's score is
+the logarithm of all its pieces' probabilities. The best segmentation is thus the
+likeliest one. It uses the model's own ids and no more pieces than the tokenizer's
+merging does, but where that merging takes a detour it differs.
+
 No piece reaches across the start of a word, so words are segmented apart, each
 different one once. The best segmentations of a document differ from the first
 only in the words whose second-best score is closest to their best.
@@ -12,6 +18,7 @@ only in the words whose second-best score is closest to their best.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 
@@ -27,9 +34,13 @@ from ledgerline.llm.words import powers, slices
 #: Words of up to this many bytes are segmented many at a time.
 SHORT = 48
 #: Bytes of the words segmented at a time; the lattice takes some hundred times as much.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 #: How much worse than the rarest piece a single byte is.
 BYTE_PENALTY = 10.0
+#: A piece's probability falls with its rank to this power. Small powers favour few pieces, however rare.
+FALL = 0.5
+#: Scores are multiples of 1 / STEPS, so that sums are exact and equally good segmentations tie.
+STEPS = 1 << 16
 
 _U = np.uint64
 
@@ -52,7 +63,10 @@ class PieceLattice(RememberedPieces):
                 self.text[number] = bytes([int(name[1:-1], 16)])
             elif not (processor.is_control(number) or processor.is_unknown(number) or processor.is_unused(number)):
                 self.text[number] = name.replace("▁", " ").encode()
-                self.pieces[self.text[number]] = number, max(processor.get_score(number), -1e6)
+                self.pieces[self.text[number]] = number, 0.0
+        total = math.log(sum(rank**-FALL for rank in range(1, len(self.pieces) + 1)) or 1)
+        for rank, (name, (number, _)) in enumerate(sorted(self.pieces.items(), key=lambda x: x[1][0]), 1):
+            self.pieces[name] = number, -round((FALL * math.log(rank) + total) * STEPS) / STEPS
         worst = min((score for _, score in self.pieces.values()), default=0.0) - BYTE_PENALTY
         for byte in range(256):
             self.pieces.setdefault(bytes([byte]), (byte_ids.get(byte, processor.unk_id()), worst))
@@ -66,7 +80,6 @@ class PieceLattice(RememberedPieces):
         self.piece_scores = np.array([self.pieces[x][1] for x in names])[by]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(keys >> _U(44)).astype(np.int64)] = True
-        self.found: dict[tuple[bytes, int], list] = {}
 
     @staticmethod
     def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,6 +89,10 @@ class PieceLattice(RememberedPieces):
         first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         return np.flatnonzero(first)
 
+    def forget(self) -> None:
+        super().forget()
+        self.found: dict[tuple[bytes, int], list] = {}
+
     def forward(self, word: bytes) -> list[float]:
         """The best score of a segmentation of each prefix of `word`."""
         best = [0.0] + [float("-inf")] * len(word)
@@ -108,7 +125,7 @@ class PieceLattice(RememberedPieces):
                 if piece:
                     made += 1
                     score = after + piece[1]
-                    heappush(queue, (-(best[end - length] + score), made, end - length, score, (piece[0], path)))
+                    heappush(queue, (-(best[end - length] + score), -made, end - length, score, (piece[0], path)))
         return out
 
     def segment(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,28 +247,27 @@ _ENCODED = "ids array<int>, variants array<struct<behind: double, edits: array<s
 def _encode(model: bytes, count: int, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                x = lattice.encode(_prefixed(part.column("text")))
-                raw, behind, variants = x["data"], lattice.notes[x["known"]], []
-                for low, high in zip(x["firsts"][:-1], x["firsts"][1:]):
-                    n = min(count - 1, high - low)
-                    near = low + (np.argpartition(behind[low:high], n - 1)[:n] if n else np.zeros(0, np.int64))
-                    near = np.sort(near[np.isfinite(behind[near])])
-                    words = [raw[x["starts"][i] : x["ends"][i]].tobytes() for i in near]
-                    own = []
-                    for late, chosen in lattice.variants(words, count)[1:]:
-                        edits = [
-                            {"at": int(x["bounds"][i] - x["bounds"][low]), "count": int(x["bounds"][i + 1] - x["bounds"][i]), "ids": lattice.found[word, count][k][1]}
-                            for i, word, k in zip(near, words, chosen) if k
-                        ]
-                        own.append({"behind": late, "edits": edits})
-                    variants.append(own)
-                ids = pa.ListArray.from_arrays(pa.array(x["upto"].astype(np.int32)), pa.array(x["ids"].astype(np.int32)))
-                columns = {"doc_id": part.column("doc_id"), "ids": ids, "variants": pa.array(variants, pa.list_(_VARIANT))}
-                if check:
-                    columns["decodes"] = pc.equal(_texts(lattice, ids), pc.fill_null(part.column("text"), ""))
-                yield pa.RecordBatch.from_pydict(columns)
+        for part in lattice.released_after(slices(batch, "text") for batch in batches):
+            x = lattice.encode(_prefixed(part.column("text")))
+            raw, behind, variants = x["data"], lattice.notes[x["known"]], []
+            for low, high in zip(x["firsts"][:-1], x["firsts"][1:]):
+                n = min(count - 1, high - low)
+                near = low + (np.argpartition(behind[low:high], n - 1)[:n] if n else np.zeros(0, np.int64))
+                near = np.sort(near[np.isfinite(behind[near])])
+                words = [raw[x["starts"][i] : x["ends"][i]].tobytes() for i in near]
+                own = []
+                for late, chosen in lattice.variants(words, count)[1:]:
+                    edits = [
+                        {"at": int(x["bounds"][i] - x["bounds"][low]), "count": int(x["bounds"][i + 1] - x["bounds"][i]), "ids": lattice.found[word, count][k][1]}
+                        for i, word, k in zip(near, words, chosen) if k
+                    ]
+                    own.append({"behind": late, "edits": edits})
+                variants.append(own)
+            ids = pa.ListArray.from_arrays(pa.array(x["upto"].astype(np.int32)), pa.array(x["ids"].astype(np.int32)))
+            columns = {"doc_id": part.column("doc_id"), "ids": ids, "variants": pa.array(variants, pa.list_(_VARIANT))}
+            if check:
+                columns["decodes"] = pc.equal(_texts(lattice, ids), pc.fill_null(part.column("text"), ""))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.exact_dups import exact_duplicates
 from ledgerline.llm.filter_audit import audit_orders
 from ledgerline.llm.language import learn, predict
-from ledgerline.llm.mixing import capped_targets, mix, sized
+from ledgerline.llm.mixing import capped_targets, mix, repeated, sized
 from ledgerline.llm.near_dups import near_duplicates
 from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.repeats import remove_repeats
@@ -53,8 +53,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return weighted_mix(documents)
 
 
-def weighted_mix(documents: DataFrame) -> DataFrame:
-    """Mix documents by source: `doc_id`, `size`, `source`, `source_size`, `target` and `taken`.
+def weighted_quotas(documents: DataFrame) -> tuple[DataFrame, list[tuple[str | None, int, float]]]:
+    """The words of all documents, and the name, words and target of every source.
 
     Sources take the weights 5, 2 and 1 in turn, by code point with a null source last.
     """
@@ -63,16 +63,24 @@ def weighted_mix(documents: DataFrame) -> DataFrame:
     totals.sort(key=lambda x: (x[0] is None, x[0] or ""))
     weights = [SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i in range(len(totals))]
     targets = capped_targets([words for _, words in totals], weights)
-    quotas = {source: target for (source, _), target in zip(totals, targets)}
-    known = sizes.sparkSession.createDataFrame(
-        [(source, words, target) for (source, words), target in zip(totals, targets)],
-        "own string, source_size long, target double",
-    )
-    mixed = mix(sizes, quotas).withColumn("source", F.col("sources")[0])
+    return sizes, [(source, words, target) for (source, words), target in zip(totals, targets)]
+
+
+def weighted_mix(documents: DataFrame) -> DataFrame:
+    """Mix documents by source: `doc_id`, `size`, `source`, `source_size`, `target` and `taken`."""
+    sizes, quotas = weighted_quotas(documents)
+    known = sizes.sparkSession.createDataFrame(quotas, "own string, source_size long, target double")
+    mixed = mix(sizes, {source: target for source, _, target in quotas}).withColumn("source", F.col("sources")[0])
     out = mixed.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("own")))
     return out.select("doc_id", "size", "source", "source_size", "target", "taken")
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents of that mix, each as often as it is taken."""
+    sizes, quotas = weighted_quotas(documents)
+    return repeated(documents, F.array("source"), sizes, {source: target for source, _, target in quotas})
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of equal row counts."""
     rows = shard_rows(_table(spark, folder, "documents"), 40)

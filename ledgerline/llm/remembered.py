@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
 from ledgerline.llm.words import BLOCK, mixed, powers, text_bytes
 
-#: Different pieces that a worker remembers.
-REMEMBERED = 1_500_000
+#: Bytes of pieces and ids that a worker remembers before it starts anew.
+REMEMBERED = 48 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -46,6 +49,13 @@ class RememberedPieces:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.notes = np.zeros(0, np.uint32), np.zeros(0)
 
+    def released_after(self, groups: Iterable[Iterable[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        """The batches of all groups in turn; after the last one, what was remembered is released."""
+        try:
+            yield from chain.from_iterable(groups)
+        finally:
+            self.forget()
+
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         ids, sizes, notes = self.segment(pieces)
         starts = np.cumsum(sizes) - sizes + len(self.ids)
@@ -65,7 +75,7 @@ class RememberedPieces:
         data, offsets = text_bytes(texts)
         starts = self.cuts(data, offsets)
         keys, first, piece = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
+        if self.keys.nbytes * 4 + self.ids.nbytes > REMEMBERED:
             self.forget()
         known = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), bool)

@@ -98,25 +98,25 @@ def _write(tokenizer: bytes):
                 file.flush()
                 _encoders[name] = PieceEncoder(file.name)
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for rows in slices(batch, "text", SEGMENT_BYTES):
-                ids, lengths = _encoders[name].with_ends(rows.column("text"))
-                known, scaled, blocks, checks = range_coder.encode(ids)
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "part": part, "before": before, "doc_ids": rows.column("doc_id").to_pylist(),
-                            "lengths": lengths.tolist(), "known": known.astype("<u4").tobytes(),
-                            "scaled": scaled.astype("<u4").tobytes(), "blocks": blocks, "checks": checks,
-                        }
-                    ],
-                    pa.schema([
-                        ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                        ("lengths", pa.list_(pa.int64())), ("known", pa.binary()), ("scaled", pa.binary()),
-                        ("blocks", pa.list_(pa.binary())), ("checks", pa.list_(pa.int64())),
-                    ]),
-                )
-                before += len(ids)
+        encoder = _encoders[name]
+        for rows in encoder.released_after(slices(batch, "text", SEGMENT_BYTES) for batch in batches):
+            ids, lengths = encoder.with_ends(rows.column("text"))
+            known, scaled, blocks, checks = range_coder.encode(ids)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {
+                        "part": part, "before": before, "doc_ids": rows.column("doc_id").to_pylist(),
+                        "lengths": lengths.tolist(), "known": known.astype("<u4").tobytes(),
+                        "scaled": scaled.astype("<u4").tobytes(), "blocks": blocks, "checks": checks,
+                    }
+                ],
+                pa.schema([
+                    ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                    ("lengths", pa.list_(pa.int64())), ("known", pa.binary()), ("scaled", pa.binary()),
+                    ("blocks", pa.list_(pa.binary())), ("checks", pa.list_(pa.int64())),
+                ]),
+            )
+            before += len(ids)
 
     return run
 

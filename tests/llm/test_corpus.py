@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import components
 from ledgerline.llm.language import learn, predict
 from ledgerline.llm.membership import join_groups, likely, without
-from ledgerline.llm.mixing import capped_targets, mix, route, sized
+from ledgerline.llm.mixing import capped_targets, mix, repeated, route, sized
 from ledgerline.llm.queries import held_out
 from ledgerline.llm.reputation import host_reputation, judge_urls
 from ledgerline.llm.shards import place, shard_rows
@@ -134,3 +134,16 @@ def test_url_rules_and_reputation(spark):
     }
     empty = host_reputation(pages.select(F.lit("x.org").alias("host")), spark.createDataFrame([], "host string, bad int"))
     assert empty.first()["bad_share"] == 0
+
+
+def test_repeated_documents_follow_the_mix(spark):
+    draw = random.Random(4)
+    rows = [(i, "w " * draw.choice([0, 1, 5, 40, 300]), draw.choice(["a", "b", None]), "x") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    sizes = sized(docs.select("doc_id", "text", F.array("source").alias("sources")))
+    quotas = {"a": 150_000.0, "b": 20_000.0, None: 61_000.0}
+    taken = {r["doc_id"]: r["taken"] // r["size"] for r in mix(sizes, quotas).where("taken > 0").collect()}
+    got = repeated(docs, F.array("source"), sizes, quotas)
+    assert got.columns == docs.columns
+    assert {r["doc_id"]: r["count"] for r in got.groupBy("doc_id").count().collect()} == taken
+    assert repeated(docs.limit(0), F.array("source"), sized(docs.limit(0).withColumn("sources", F.array("source"))), quotas).count() == 0

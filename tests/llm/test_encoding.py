@@ -70,3 +70,20 @@ def test_pieces_decode_to_the_text(documents, folder):
     assert dict(map(tuple, decode_pieces(encoded, model).collect())) == {i: t or "" for i, t in TEXTS}
     row = next(r for r in encoded.collect() if r["doc_id"] == 7)
     assert 0 <= row["variants"][0]["behind"] <= row["variants"][1]["behind"]
+
+
+def test_segmentations_are_no_longer_than_the_tokenizers(spark, data_root, folder):
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(folder, "piece_bpe_32k.model")
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    ids = {r["doc_id"]: r["ids"] for r in encode_pieces(docs, model).collect()}
+    encoder = SentencePieceProcessor(model_file=model)
+    assert all(len(ids[r["doc_id"]]) <= len(encoder.encode(r["text"] or "")) for r in docs.collect())
+
+
+def test_long_runs_of_one_sign_are_segmented(folder):
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        lattice = PieceLattice(file.read())
+    found = lattice.nbest(b" " + b"-" * 50_000, 3)
+    assert len(found) == 3 and found[0][0] >= found[1][0] >= found[2][0] and len(found[0][1]) < 4_000
