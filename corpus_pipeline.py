@@ -14,8 +14,8 @@ from ledgerline.llm.identity import identified
 from ledgerline.llm.language import LEAST_SCORE, UNKNOWN, learn, predict
 from ledgerline.llm.membership import without
 from ledgerline.llm.near_dups import near_duplicates
-from ledgerline.llm.queries import encoded_digest, weighted_mix
-from ledgerline.llm.store import saved
+from ledgerline.llm.queries import encoded_digest, mixed_documents
+from ledgerline.llm.store import intermediate_tables, new_path, saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Repeated rows become one first, and rows without a doc_id get a key, which all
     later stages rely on.
     """
-    docs = saved(identified(docs), "identified")
+    docs = identified(docs)
     model = learn(docs)
     if not model["table"].any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -46,9 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a document stands as often as the mix takes it."""
-    taken = weighted_mix(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    copies = docs.join(saved(taken, "taken"), "doc_id")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`, writing and rereading what each returns."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_path(spark, name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
