@@ -131,7 +131,7 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long passages that occur more than once."""
-    return remove_repeats(_table(spark, folder, "documents"), keep_text=False)
+    return remove_repeats(_table(spark, folder, "documents"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

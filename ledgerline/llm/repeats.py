@@ -1,9 +1,11 @@
 """Removing long passages that occur more than once, with a family of suffix indexes.
 
-Documents come in batches. The anchors' suffixes of a batch (see `suffixes`) are
-sorted by their first bytes, scanned against each existing level of the family
-for long matches, and become a level of their own; levels of equal size merge, so
-a suffix is rewritten only as often as the family doubles.
+Sorting whole suffixes would move hundreds of bytes for every position of the
+corpus, so a suffix is known here by a key: its first three bytes and a hash of the
+160 that follow, taken only at anchors, places that the text itself selects (see
+`suffixes`). Documents come in batches. The sorted keys of a batch are matched with
+each level of the family and become a level of their own; levels of equal size
+merge, so a key is rewritten only as often as the family doubles.
 
 Anchors whose suffix occurs again are then resolved to single bytes: where all
 long strings around an anchor repeat together, one comparison settles them; only
@@ -100,8 +102,33 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["suffix", "part", "doc_id", "first", "places", "strings"])
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by `suffix` and `part` in runs of whole groups; only an unfinished group is kept from batch to batch."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = np.stack([batch.column("suffix").to_numpy(), batch.column("part").to_numpy().astype(np.int64)])
+        changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+        if waiting and (waiting[-1].column("suffix")[-1].as_py(), waiting[-1].column("part")[-1].as_py()) != tuple(keys[:, 0].tolist()):
+            yield waiting
+            waiting = []
+        last = int(changes[-1]) if len(changes) else 0
+        if last:
+            yield [*waiting, batch.slice(0, last)]
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield waiting
+
+
 def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of long strings that occur again among the rows of this partition, which holds whole groups."""
+    """Runs of long strings that occur again within their group."""
+    for rows in _groups(batches):
+        yield from _repeated(rows)
+
+
+def _repeated(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     docs, places, strings = [], [], []
     for batch in batches:
         sizes = batch.column("strings").value_lengths().to_numpy()
@@ -112,8 +139,6 @@ def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = np.repeat(pa.compute.is_valid(batch.column("places")).to_numpy(zero_copy_only=False), sizes)
         plain[listed] = batch.column("places").flatten().to_numpy()
         places.append(plain)
-    if not strings:
-        return
     docs, places, strings = map(np.concatenate, (docs, places, strings))
     by = np.argsort(strings)
     same = strings[by][1:] == strings[by][:-1]
@@ -177,7 +202,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     chosen = saved(chosen.groupBy("doc_id").agg(F.collect_list("x").alias("chosen")), "chosen")
     near = likely(texts, chosen).join(chosen, "doc_id")
     kind = "suffix long, part int, doc_id long, first int, places array<int>, strings array<long>"
-    strings = near.mapInArrow(_strings, kind).repartition("suffix", "part")
+    strings = near.mapInArrow(_strings, kind).repartition("suffix", "part").sortWithinPartitions("suffix", "part")
     return known.unionByName(strings.mapInArrow(_again, "doc_id long, first int, last int"))
 
 
@@ -185,7 +210,8 @@ def remove_repeats(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """Remove every byte covered by a 400-byte string that also starts anywhere else in the corpus.
 
     `documents` needs `doc_id` (unique integers) and `text`; other columns are
-    ignored and null texts count as empty. All occurrences go, the first
+    ignored and null texts count as empty. Rows without a doc_id stay as they are:
+    nothing is cut from them, and they make no passage a repeated one. All occurrences go, the first
     included. Returns `doc_id`, `n_bytes`, `n_removed`, `n_spans` (removed runs),
     `kept_sha256` and, with `keep_text`, `kept_text`; a character that is cut
     through becomes a replacement sign there.

@@ -101,13 +101,15 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = (), most_bad: float = 0.5
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = (), worse: float = 2.0
 ) -> DataFrame:
     """Allow or block every page by its URL.
 
     `pages` has `page_id` and `url`; `outcomes` has `url` and `bad` for labelled
     pages. The longest fitting rule decides; without one, a page is blocked when
-    its host's `bad_bound` exceeds `most_bad`. Returns `page_id`, `host`, `path`,
+    its host is surely much worse than others: when its `bad_bound` exceeds
+    `worse` times the share of bad pages among all labelled ones, or lies nearer to
+    1 than to that share. Returns `page_id`, `host`, `path`,
     `rule`, `verdict` and `bad_bound`. A null URL, or one without `://`, has an
     empty host, which is rated like any other.
     """
@@ -115,6 +117,8 @@ def judge_urls(
     fits = longest_rule(F.col("host"), F.col("path"), rules)
     read = saved(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
     rated = saved(host_reputation(read, outcomes.select(host.alias("host"), "bad")), "rated")
+    overall = outcomes.agg(F.avg("bad")).first()[0] or 0.0
+    most_bad = min(worse * overall, (1 + overall) / 2)
     out = read.join(rated, "host", "left").withColumn("fits", fits if rules else F.lit(None).cast("struct<rule: string, verdict: string>"))
     own = F.when(F.col("bad_bound") > most_bad, "block").otherwise("allow")
     return out.select(

@@ -33,15 +33,20 @@ _SEGMENT = (
 
 
 class PieceEncoder(RememberedPieces):
-    """Encodes texts with a byte-level BPE tokenizer file."""
+    """Encodes texts with a byte-level BPE tokenizer, given by its file's content.
 
-    def __init__(self, path: str):
+    A special token written out in a text counts as that token, as the library has it.
+    None may contain a blank, or cutting texts at blanks could break it.
+    """
+
+    def __init__(self, content: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_str(content)
+        if any(" " in x.content for x in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("a special token contains a blank")
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.bytes[number] = len(token)
@@ -87,16 +92,11 @@ def _write(tokenizer: bytes):
     """Encode rows sorted by doc_id into segments. `tokenizer` is the tokenizer file's content."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
-
         from pyspark import TaskContext
 
         name = zlib.crc32(tokenizer)
         if name not in _encoders:
-            with tempfile.NamedTemporaryFile(suffix=".json") as file:
-                file.write(tokenizer)
-                file.flush()
-                _encoders[name] = PieceEncoder(file.name)
+            _encoders[name] = PieceEncoder(tokenizer.decode())
         part, before = TaskContext.get().partitionId(), 0
         encoder = _encoders[name]
         for rows in encoder.released_after(slices(batch, "text", SEGMENT_BYTES) for batch in batches):

@@ -136,6 +136,16 @@ def test_url_rules_and_reputation(spark):
     assert empty.first()["bad_share"] == 0
 
 
+def test_only_planted_bad_hosts_are_blocked(spark):
+    draw = random.Random(6)
+    shares = {f"h{k}.site{k % 7}.org": 0.08 for k in range(60)} | {"spam.org": 0.6, "a.bad.co.uk": 0.5, "b.bad.co.uk": 0.5}
+    seen = [(f"http://{host}/{k}", int(draw.random() < share)) for host, share in shares.items() for k in range(60)]
+    pages = spark.createDataFrame([(k, f"https://{host}/x") for k, host in enumerate([*shares, "new.bad.co.uk", "new.org"])], "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(seen, "url string, bad int")).where("verdict = 'block'")
+    assert {r["host"] for r in got.collect()} - {"new.bad.co.uk"} == {"spam.org", "a.bad.co.uk", "b.bad.co.uk"}
+    assert judge_urls(pages.limit(0), spark.createDataFrame([], "url string, bad int")).count() == 0
+
+
 def test_repeated_documents_follow_the_mix(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.choice([0, 1, 5, 40, 300]), draw.choice(["a", "b", None]), "x") for i in range(3000)]

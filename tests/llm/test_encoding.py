@@ -10,6 +10,7 @@ from ledgerline.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 from ledgerline.llm.token_files import read_token_files, write_token_files
 
 TEXTS = [
+    (10, "a <|endoftext|> b<|endoftext|>  c"),
     (7, "Hello  world, it's a test."), (3, None), (5, ""), (1, " \n "), (9, "naïve café 漢字 \U0001f600 <|endoftext|>"),
     (2, "word " * 3000), (8, "y" * 5000), (4, "a  b  c\td "), (6, "Hello  world, it's a test."),
 ]
@@ -24,7 +25,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, folder, tmp
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     write_token_files(documents(TEXTS), str(tmp_path / "ids"), os.path.join(folder, "byte_bpe_50k.json"))
     got, start = read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect(), 0
     for row, (doc_id, text) in zip(got, sorted(TEXTS), strict=True):
