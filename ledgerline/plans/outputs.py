@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_missing
 from ledgerline.functions.frames import join_null_safe
-from ledgerline.operators import audit, cleaning, ingest, repairs, reports
+from ledgerline.operators import audit, cleaning, ingest, repairs, reports, returns
 from ledgerline.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS
 from ledgerline.sources.sinks import output_path, read_table, write_and_read, write_table
 from ledgerline.sources.tables import read_customer_accounts, read_order_feed
@@ -167,6 +167,16 @@ def publish_passing_days(spark: SparkSession, folder: str, target: str | None =
     )
 
 
+def match_returns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Match returns to earlier sales, and write the matches and the clean table net of them."""
+    target = target or output_path(spark, "returns")
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    clean = cleaning.clean_sales(raw)
+    matches = write_and_read(returns.match_returns(raw, clean), f"{target}/matches")
+    write_table(returns.net_of_returns(clean, matches), f"{target}/net_orders")
+    return matches
+
+
 def run_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole reporting run; returns raw rows, clean rows and the audit's quality score.
 

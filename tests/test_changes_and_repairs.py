@@ -2,9 +2,10 @@
 
 import datetime as dt
 import os
+import random
 
 from fixtures import EDGE_ROWS, feed_rows, raw
-from ledgerline.operators import cleaning, cohorts, ingest, repairs, restatements
+from ledgerline.operators import cleaning, cohorts, ingest, repairs, restatements, returns
 from ledgerline.plans import jobs, outputs
 from ledgerline.schema import CUSTOMER_ACCOUNTS_SCHEMA, ORDER_FEED_SCHEMA, PRICE_LIST_SCHEMA
 
@@ -114,3 +115,39 @@ def test_repairs_keep_every_clean_key(spark):
     filled = repairs.fill_gaps(table, _accounts(spark, [("C3", "East")]))
     keys = ["order_id", "customer_id", "product", "quantity", "unit_price"]
     assert cleaning.clean_sales(table).select(*keys).exceptAll(repairs.repaired_sales(filled).select(*keys)).count() == 0
+
+
+def _matched_one_by_one(sales, back):
+    """Returns taken in turn, each unit from the first earlier sale that has one left."""
+    left = {s["row_seq"]: s["quantity"] for s in sales}
+    out = {}
+    for r in sorted(back, key=lambda x: x["row_seq"]):
+        wanted = -r["quantity"]
+        for s in sorted(sales, key=lambda x: x["row_seq"]):
+            if s["row_seq"] < r["row_seq"] and (s["customer_id"], s["product"]) == (r["customer_id"], r["product"]):
+                units = min(wanted, left[s["row_seq"]])
+                if units:
+                    out[r["row_seq"], s["row_seq"]] = (units, round(units * s["unit_price"] * (1 - s["discount"]), 6))
+                left[s["row_seq"]] -= units
+                wanted -= units
+        if wanted:
+            out[r["row_seq"], None] = (wanted, None)
+    return out, left
+
+
+def test_returns_take_the_first_units_left(spark, tmp_path):
+    draw = random.Random(11)
+    rows = [
+        _line(k, f"O{k}", "2024-01-01", customer=draw.choice(["C1", "C1", "C2"]), product=draw.choice(["Lamp", "Desk"]),
+              quantity=draw.choice([1, 2, 5, -1, -2, -4]), price=draw.choice([2.5, 10.0]))
+        for k in range(1, 300)
+    ]
+    table = raw(spark, rows)
+    clean = cleaning.clean_sales(table)
+    matches = returns.match_returns(table, clean)
+    want, left = _matched_one_by_one(clean.collect(), returns.returned_lines(table).collect())
+    got = {(r["return_row_seq"], r["sale_row_seq"]): (r["units"], r["refund"]) for r in matches.collect()}
+    assert got == want and any(sale is None for _, sale in got)
+    net = {r["row_seq"]: r["quantity"] for r in returns.net_of_returns(clean, matches).collect()}
+    assert net == left
+    assert returns.match_returns(table.limit(0), clean.limit(0)).count() == 0
