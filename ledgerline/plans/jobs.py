@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, cleaning, cohorts, display, estimates, ingest, lookups, repairs, reports, restatements, synthetic
+from ledgerline.operators import audit, cleaning, cohorts, display, estimates, ingest, lookups, reorders, repairs, reports, restatements, synthetic
 from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 
@@ -343,3 +343,7 @@ def double_billed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_names(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.conform_names(raw_orders(spark, folder), read_customer_accounts(spark, folder), read_price_list(spark, folder))
+
+
+def customer_reorder_score(spark: SparkSession, folder: str) -> DataFrame:
+    return reorders.customer_reorder_score(clean_orders(spark, folder))

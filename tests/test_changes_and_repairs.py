@@ -5,7 +5,7 @@ import os
 import random
 
 from fixtures import EDGE_ROWS, feed_rows, raw
-from ledgerline.operators import cleaning, cohorts, ingest, repairs, restatements, returns
+from ledgerline.operators import cleaning, cohorts, ingest, reorders, repairs, restatements, returns
 from ledgerline.plans import jobs, outputs
 from ledgerline.schema import CUSTOMER_ACCOUNTS_SCHEMA, ORDER_FEED_SCHEMA, PRICE_LIST_SCHEMA
 
@@ -151,3 +151,18 @@ def test_returns_take_the_first_units_left(spark, tmp_path):
     net = {r["row_seq"]: r["quantity"] for r in returns.net_of_returns(clean, matches).collect()}
     assert net == left
     assert returns.match_returns(table.limit(0), clean.limit(0)).count() == 0
+
+
+def test_reorder_scores_rank_customers_and_know_nothing_later(spark, data_root):
+    clean = jobs.clean_orders(spark, os.path.join(data_root, "sf0.01"))
+    rows = reorders.customer_reorder_score(clean).collect()
+    again, lost = ([r["score"] for r in rows if r["reordered"] is x] for x in (True, False))
+    assert len(rows) >= 1000 and len(again) + len(lost) == len(rows)
+    ahead = sum((a > b) + (a == b) / 2 for a in again for b in lost) / len(again) / len(lost)
+    share = len(again) / len(rows)
+    off = sum((r["score"] - r["reordered"]) ** 2 for r in rows) / len(rows)
+    assert ahead >= 0.6 and off < share * (1 - share)
+    earlier = reorders.customer_reorder_score(clean.filter("order_date < '2025-10-01'")).collect()
+    assert {r["customer_id"]: r["score"] for r in earlier} == {r["customer_id"]: r["score"] for r in rows}
+    assert not any(r["reordered"] for r in earlier)
+    assert reorders.customer_reorder_score(clean.limit(0)).count() == 0
