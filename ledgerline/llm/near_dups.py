@@ -8,18 +8,22 @@ confirmed on the full shingle sets.
 
 Neighbours in the sorted orders are tested first, at most three for each
 document, which joins up large groups cheaply. Then all documents of a bucket
-that are still in different groups are compared with each other, however many
-there are: crowded buckets are cut into blocks, and each pair of blocks is
-compared on its own. What these comparisons reject by the parity of the shingles
-is certainly below the threshold. The lower the threshold, the more orders there
-are, so that a pair at any threshold is missed with a probability of about one in
-seven thousand.
+that are still in different groups are compared with each other. Where a bucket is
+so crowded that this takes long, as with thousands of texts on one template, its
+documents go into deeper buckets instead, which share eight values and then
+sixteen, in as many more orders as it takes to miss no more pairs. What is still
+crowded at the deepest level is compared all the same: it is cut into blocks, and
+each pair of blocks is compared on its own. What these comparisons reject by the
+parity of the shingles is certainly below the threshold. The lower the threshold,
+the more orders there are, so that each level misses a pair at the threshold with a
+probability of about one in seven thousand.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,11 @@ from ledgerline.llm.words import mixed, shingle_sets, slices
 DEPTH = 8
 #: MinHash values that documents of a bucket share.
 SHARED = 4
+#: Values that they share in the deeper levels for crowded buckets, left out where that takes over `MOST_ORDERS` orders.
+DEEPER = (8, 16)
+MOST_ORDERS = 400
+#: A bucket is crowded if its documents have more than so many others in different groups, on average.
+CROWDED = 2048
 #: The probabilities that a pair at the threshold shares no bucket, and that its sketches differ too much.
 NO_BUCKET, NO_SKETCH = 1 / 7000, 1e-5
 #: MinHash values in a sketch, two bits of each.
@@ -44,6 +53,8 @@ FIRST_PASS = 3
 BLOCK = 2048
 #: Candidates that a comparison holds before it passes them on.
 HELD = 1 << 19
+#: Bytes of text that are put into deeper buckets at once.
+SLICE = 1 << 18
 #: 64-bit words of shingle parities for each document.
 PARITY_WORDS = 16
 
@@ -51,9 +62,9 @@ _U = np.uint64
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, orders array<long>, sketch array<long>, parity array<long>"
 
 
-def orders_for(least: int) -> int:
-    """How many orders a pair with a similarity of `least` percent needs to share a bucket in one of them."""
-    shared = (least / 100) ** SHARED
+def orders_for(least: int, depth: int = SHARED) -> int:
+    """How many orders a pair with a similarity of `least` percent needs to share `depth` values in one of them."""
+    shared = (least / 100) ** depth
     needed = math.ceil(math.log(NO_BUCKET) / math.log1p(-shared)) if shared < 1 else 1
     return max(needed, SKETCH // DEPTH)
 
@@ -141,6 +152,31 @@ def _sign(orders: int):
     return run
 
 
+def _sign_deeper(depth: int, orders: int):
+    """The buckets of documents with words that share `depth` MinHash values, one bucket for each order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = (mixed(np.arange(1, orders * depth + 1, dtype=np.uint64)) | _U(1)).reshape(orders, depth)
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                sets = list(shingle_sets(part.column("text")))
+                full = np.flatnonzero([len(s) for s in sets])
+                if len(full) == 0:
+                    continue
+                values = np.concatenate([sets[i] for i in full])
+                starts = np.cumsum([0, *(len(sets[i]) for i in full)])[:-1]
+                buckets = np.empty((len(full), orders), np.uint64)
+                for k, own in enumerate(factors):
+                    bucket = np.full(len(full), k, np.uint64)
+                    for by in own:
+                        bucket = mixed(bucket + np.minimum.reduceat(values * by, starts))
+                    buckets[:, k] = bucket
+                doc = part.column("doc_id").take(pa.array(full))
+                yield pa.RecordBatch.from_arrays([doc, _lists(buckets.view(np.int64))], ["doc_id", "buckets"])
+
+    return run
+
+
 def _compared(least: int, sketch_words: int, nearest_only: bool):
     """Candidate pairs of different groups among rows sorted by their first column, the bucket or unit they are in.
 
@@ -225,18 +261,18 @@ def _neighbours(signed: DataFrame, least: int) -> DataFrame:
     return _distinct(rows.mapInArrow(_compared(least, count, True), "a long, b long, differ long"))
 
 
-def _units(rows: DataFrame) -> DataFrame:
-    """The units in which each document is compared, so that all documents of a bucket that are in different groups meet.
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """The buckets that hold several groups: how large they are, how many rows a row `meets` on average, and their blocks.
 
-    `rows` has `bucket`, `doc_id` and `group`. A unit holds a bucket or two of its
-    blocks. Groups larger than a block have blocks of their own, which do not
-    meet each other; the other groups of the bucket share blocks.
+    `rows` has `bucket`, `doc_id` and `group`. Groups larger than a block have
+    blocks of their own; the other groups of the bucket share blocks.
     """
     large = F.col("rows") > BLOCK
     sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("rows"))
     buckets = sizes.groupBy("bucket").agg(
         F.sum("rows").alias("size"),
         F.count("*").alias("groups"),
+        (F.sum("rows") - F.sum(F.col("rows").cast("double") * F.col("rows")) / F.sum("rows")).alias("meets"),
         F.ceil(F.coalesce(F.sum(F.when(~large, F.col("rows"))), F.lit(0)) / BLOCK).alias("shared"),
         F.collect_list(F.when(large, F.struct("group", F.ceil(F.col("rows") / BLOCK).alias("parts")))).alias("large"),
     )
@@ -244,8 +280,15 @@ def _units(rows: DataFrame) -> DataFrame:
         transform(sequence(0L, shared), p -> named_struct('pure', false, 'owner', 0L, 'part', p)),
         flatten(transform(large, x -> transform(sequence(1L, x.parts), p -> named_struct('pure', true, 'owner', x.group, 'part', p))))
     ), x -> x.part > 0)""")
-    buckets = saved(buckets.where("groups > 1").select("bucket", "size", "shared", "large", blocks.alias("blocks")), "buckets")
-    placed = join_groups(rows, buckets, ["bucket"], "size").withColumn("parts", F.expr("get(filter(large, x -> x.group = group), 0).parts"))
+    return saved(buckets.where("groups > 1").select("bucket", "size", "meets", "shared", "large", blocks.alias("blocks")), "buckets")
+
+
+def _units(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The units in which each document is compared, so that all documents of a bucket that are in different groups meet.
+
+    A unit holds a bucket or two of its blocks. Blocks of one group do not meet each other.
+    """
+    placed = join_groups(rows, buckets.drop("meets"), ["bucket"], "size").withColumn("parts", F.expr("get(filter(large, x -> x.group = group), 0).parts"))
     placed = placed.withColumn("own", F.expr("""if(parts is null,
         named_struct('pure', false, 'owner', 0L, 'part', 1 + pmod(xxhash64(group), shared)),
         named_struct('pure', true, 'owner', group, 'part', 1 + pmod(xxhash64(doc_id), parts)))"""))
@@ -255,9 +298,27 @@ def _units(rows: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("unit"), "doc_id", "group")
 
 
-def _unlinked(signed: DataFrame, least: int) -> DataFrame:
+def _all_units(signed: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """The units of all buckets, with deeper buckets in place of crowded ones."""
+    rows = saved(_in_buckets(signed).drop("tail"), "buckets")
+    buckets = _shared_buckets(rows)
+    units = []
+    for depth in DEEPER:
+        crowded = buckets.where(F.col("meets") > CROWDED)
+        orders = orders_for(least, depth)
+        if orders > MOST_ORDERS or crowded.isEmpty():
+            break
+        units.append(_units(rows, buckets.where(F.col("meets") <= CROWDED)))
+        inside = saved(join_groups(rows, crowded.select("bucket", "size"), ["bucket"], "size").select("doc_id", "group").distinct(), "crowded")
+        deeper = likely(texts, inside).mapInArrow(_sign_deeper(depth, orders), "doc_id long, buckets array<long>")
+        rows = saved(deeper.join(inside, "doc_id").select(F.explode("buckets").alias("bucket"), "doc_id", "group"), "buckets")
+        buckets = _shared_buckets(rows)
+    return reduce(DataFrame.unionByName, [*units, _units(rows, buckets)])
+
+
+def _unlinked(signed: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     """Pairs (a, b, differ) of documents that share a bucket, are in different groups and may be similar."""
-    units = _units(saved(_in_buckets(signed).drop("tail"), "buckets"))
+    units = _all_units(signed, texts, least)
     count = SKETCH // 32
     words = signed.select("doc_id", "n_shingles", *_words("sketch", count), *_words("parity", PARITY_WORDS))
     rows = units.join(words, "doc_id").select("unit", "doc_id", "group", *words.columns[1:])
@@ -332,7 +393,7 @@ def near_duplicates(documents: DataFrame, least: int = 80) -> DataFrame:
 
     grouped = firsts.drop("group").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     grouped = saved(grouped.withColumn("group", F.coalesce("component", "doc_id")).drop("component"), "grouped")
-    rest = saved(_unlinked(grouped, least).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = saved(_unlinked(grouped, texts, least).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         pairs = saved(_nearest(rest), "pairs")
         links = links.unionByName(saved(confirmed(pairs, texts, least), "links"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import near_dups
 from ledgerline.llm.exact_dups import exact_duplicates, rice_decode, rice_encode
@@ -59,8 +60,10 @@ def test_near_duplicates_equal_all_pairs(documents, least):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
-def test_all_edited_copies_of_one_text_are_linked(documents):
+@pytest.mark.parametrize("crowded", [near_dups.CROWDED, 50])
+def test_all_edited_copies_of_one_text_are_linked(documents, monkeypatch, crowded):
     """Made-up texts: each copy is near the original only, and few copies stand next to it in any order."""
+    monkeypatch.setattr(near_dups, "CROWDED", crowded)
     draw = random.Random(8)
     original = [f"o{i}" for i in range(200)]
     rows = [(0, " ".join(original))]
@@ -87,13 +90,34 @@ def test_pairs_at_a_low_threshold_are_found(documents):
     assert len(got) >= 299 and all(r["component_id"] == r["doc_id"] - 1 for r in got)
 
 
+def test_texts_on_one_template_are_compared_in_deeper_buckets(spark, monkeypatch):
+    """Made-up texts that share two thirds of their words, among them pairs that differ in one word."""
+    draw, template, rows = random.Random(10), [f"t{i}" for i in range(135)], []
+    for i in range(0, 3000, 2):
+        own = [f"n{draw.random()}" for _ in range(65)]
+        rows += [(i, " ".join(template + own)), (i + 1, " ".join(template + own[:-1]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = texts.mapInArrow(near_dups._sign(near_dups.orders_for(85)), near_dups._SIGNED).withColumn("group", F.col("doc_id"))
+    compared = []
+    for crowded in (10_000, 100):
+        monkeypatch.setattr(near_dups, "CROWDED", crowded)
+        units = {}
+        for unit, doc in near_dups._all_units(signed, texts, 85).select("unit", "doc_id").collect():
+            units.setdefault(unit, set()).add(doc)
+        compared.append(sum(len(own) ** 2 for own in units.values()))
+        met = {doc for own in units.values() for doc in own if doc % 2 == 0 and doc + 1 in own}
+        assert len(met) >= 1499
+    assert compared[1] < compared[0] / 3
+
+
 def test_blocks_of_a_crowded_bucket_meet(spark, monkeypatch):
     monkeypatch.setattr(near_dups, "BLOCK", 10)
     # Bucket 1 has two groups larger than a block and small ones, bucket 2 two large ones, bucket 3 one group only.
     groups = {1: [100] * 35 + [200] * 12 + list(range(25)), 2: [100] * 15 + [200] * 15, 3: [5] * 30, 4: [1, 2]}
     rows = [(b, 1000 * b + i, g) for b, own in groups.items() for i, g in enumerate(own)]
     units = {}
-    for unit, doc, group in near_dups._units(spark.createDataFrame(rows, "bucket long, doc_id long, group long")).collect():
+    placed = spark.createDataFrame(rows, "bucket long, doc_id long, group long")
+    for unit, doc, group in near_dups._units(placed, near_dups._shared_buckets(placed)).collect():
         units.setdefault(unit, []).append((doc, group))
     met = {(a, b) for own in units.values() for a, g in own for b, h in own if a < b and g != h}
     assert met == {(a, b) for x, a, g in rows for y, b, h in rows if x == y and a < b and g != h}
