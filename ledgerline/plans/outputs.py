@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_missing
 from ledgerline.functions.frames import join_null_safe
-from ledgerline.operators import audit, cleaning, ingest, repairs, reports, returns
+from ledgerline.operators import audit, cleaning, ingest, repairs, reports, returns, star
 from ledgerline.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS
+from ledgerline.sources.batches import stored_rows
 from ledgerline.sources.sinks import output_path, read_table, write_and_read, write_table
-from ledgerline.sources.tables import read_customer_accounts, read_order_feed
+from ledgerline.sources.tables import read_customer_accounts, read_order_feed, read_price_list
 
 # Report tables written concurrently by one run.
 WRITE_THREADS = 5
@@ -177,6 +178,34 @@ def match_returns(spark: SparkSession, folder: str, target: str | None = None) -
     return matches
 
 
+def sales_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write clean sales as a fact table with customer, product and region tables; return them joined.
+
+    The keys of customers, products and regions are kept in tables that only grow, so
+    a rerun over a longer feed keeps every key given before. All other tables are
+    replaced, and thus show the present segment, home region, category and list price.
+    Two runs must not write to one target at the same time.
+    """
+    target = target or output_path(spark, "sales_star")
+    raw = ingest.typed_raw(read_order_feed(spark, folder))
+    clean = write_and_read(cleaning.clean_sales(raw), f"{target}/clean_orders")
+    accounts = read_customer_accounts(spark, folder).select("customer_id", "segment", "home_region")
+    known = {
+        "customer_id": accounts,
+        "product": read_price_list(spark, folder).select("product", "category", "list_price"),
+        "region": accounts.select(F.col("home_region").alias("region")),
+    }
+    dimensions = {}
+    for member, about in known.items():
+        found = star.members(clean, member, about)
+        path, schema = f"{target}/keys/{member}", star.key_schema(member)
+        star.new_keys(found, member, stored_rows(spark, path, schema)).write.mode("append").parquet(path)
+        keyed = stored_rows(spark, path, schema).join(found, member)
+        dimensions[member] = write_and_read(keyed, f"{target}/{member.removesuffix('_id')}")
+    facts = star.facts(clean, dimensions).hint("rebalance", "month")
+    return star.joined(write_and_read(facts, f"{target}/sales", partition_by="month"), dimensions)
+
+
 def run_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole reporting run; returns raw rows, clean rows and the audit's quality score.
 
