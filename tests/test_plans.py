@@ -1,10 +1,12 @@
 """Physical plans stay on the JVM and keep skew-prone steps pre-aggregated."""
 
 import os
+import re
 
 import pytest
 
-from ledgerline.operators import cleaning
+from fixtures import NAN, feed
+from ledgerline.operators import audit, cleaning
 from ledgerline.plans import jobs
 
 EXACT_JOBS = [
@@ -60,3 +62,14 @@ def test_no_cross_joins(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_redeliveries_are_counted_in_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    # Made-up lines: 200 single ones, and copies of lines with and without a number or a price.
+    single = [(k, f"O{k}", "2024-01-05", "C1", "Mouse", "West", 1, 10.0, 0.0, "Completed") for k in range(200)]
+    copied = [(seq, "X", "2024-01-06", "C1", "Mouse", None, 1, price, 0.0, "Pending") for seq, price in ((None, NAN), (-1, None), (500, 1.0))]
+    lines = feed(spark, [*single, *copied * 3, (500, "Y", *copied[0][2:])])
+    monkeypatch.setattr(audit, "LINES_A_TASK", 50)
+    found = audit.exact_redeliveries(lines)
+    assert re.search(r"hashpartitioning\(_line#\d+L, 5\)", _plan(found))
+    assert {(x.row_seq, x.copies) for x in found.collect()} == {(None, 3), (-1, 3), (500, 3)}
