@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import range_coder
 from ledgerline.llm.pieces import PieceLattice, decode_pieces, encode_pieces
-from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.token_files import PieceEncoder, read_token_files, write_token_files
 
 TEXTS = [
     (10, "a <|endoftext|> b<|endoftext|>  c"),
@@ -33,6 +34,22 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, folder, tmp
         start += len(ids)
 
 
+def test_words_are_tokenized_once_whatever_sign_follows(folder):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    asked, segment = [], encoder.segment
+    encoder.segment = lambda pieces: asked.extend(pieces) or segment(pieces)
+    texts = ["a word, a word. a word!\n\n a word", "it's, they'll.x's <|endoftext|>, word<|endoftext|>.", "word_word--\n word) 1.5, a's"]
+    ids, lengths = encoder.with_ends(pa.array(texts))
+    assert [x for x in asked if x.startswith(b" word")] == [b" word", b" word<|endoftext|>."]
+    tokenizer, ends = Tokenizer.from_file(path), np.cumsum(lengths)
+    for text, start, end in zip(texts, ends - lengths, ends):
+        assert ids[start:end].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_range_coder_round_trips_and_notices_damage():
     draw = np.random.default_rng(2)
     for ids in ([], [5], [0] * 5000, draw.integers(0, 50_000, 5000), draw.zipf(1.4, 9000) % 50_000, [1, 2, 3, 4] * 1500):
